@@ -67,7 +67,8 @@ census_det AS (
          TRY_CAST(n.c1 AS INTEGER) AS age, TRY_CAST(n.c2 AS BIGINT) AS people,
          coalesce(regexp_full_match(n.c1, '[+-]?[0-9]+') AND regexp_full_match(n.c2, '[+-]?[0-9]+'), false) AS whole
   FROM census_blk b JOIN census_nb n
-    ON n.source_file = b.source_file AND n.rn > b.rn + 1 AND n.rn < b.total_rn
+    ON n.source_file = b.source_file AND n.rn > b.rn + 1
+   AND n.rn < coalesce(b.total_rn, b.next_rn, 9223372036854775807)
 ),
 census_tot AS (
   SELECT b.source_file, b.marker_row, b.code, b.name, CAST(n.c2 AS BIGINT) AS printed
