@@ -48,16 +48,21 @@ def normalise_schools(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     )
 
 
-def school_levels(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per mainstream register row and level it offers: zero to three rows each."""
-    offered = F.filter(
+def offered_levels() -> F.Column:
+    """The levels a register row offers, as an array of zero to three labels."""
+    return F.filter(
         F.array(*[F.when(flag_set(flag), F.lit(level)) for flag, level in LEVEL_FLAGS]),
         lambda level: level.isNotNull(),
     )
-    return (
-        raw.where(flag_set(settings.mainstream_flag))
-        .select(F.col("cueanexo").alias("school_id"), F.explode(offered).alias("level"))
-    )
+
+
+def school_levels(raw: DataFrame, settings: Settings = DEFAULTS, key: F.Column | None = None) -> DataFrame:
+    """One row per mainstream register row and level it offers: zero to three rows each.
+
+    ``key`` names the row (default: ``cueanexo`` as ``school_id``).
+    """
+    key = F.col("cueanexo").alias("school_id") if key is None else key
+    return raw.where(flag_set(settings.mainstream_flag)).select(key, F.explode(offered_levels()).alias("level"))
 
 
 def normalise_activities(raw: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from .base_sql import ALL_TABLES_SQL, DEPARTMENTS_SQL, EMPLOYMENT_CODE_SQL, EMPLOYMENT_SQL
+from .base_sql import (
+    ALL_TABLES_SQL, DEPARTMENTS_SQL, EMPLOYMENT_CODE_SQL, EMPLOYMENT_SQL, SCHOOL_CODE_SQL, SCHOOLS_SQL, flag_sql,
+)
 from .reports_sql import SCHOOL_SUPPLY_SQL
 
 _DE = f"WITH {DEPARTMENTS_SQL},{EMPLOYMENT_SQL}"
@@ -170,3 +172,18 @@ s AS (
   GROUP BY a.sector
 )
 SELECT sector, share, row_number() OVER (ORDER BY share DESC NULLS LAST, sector)::INTEGER AS position FROM s"""
+
+EMPLOYMENT_STREAM_PROVINCE_TOTALS_SQL = f"""{_DE}
+SELECT d.province, sum(e.employees)::BIGINT AS employees,
+       sum(CASE WHEN e.gender = 'Mujeres' THEN e.employees END)::BIGINT AS women_employees
+FROM employment e LEFT JOIN departments d ON e.department_id = d.department_id
+GROUP BY d.province"""
+
+REGISTER_STREAM_LEVEL_COUNTS_SQL = f"""WITH {SCHOOLS_SQL.strip()},
+coded AS (SELECT {SCHOOL_CODE_SQL} AS department_id, * FROM school_register),
+lv AS (
+  SELECT department_id, 'Jardin' AS level FROM coded WHERE {flag_sql('comun')} AND {flag_sql('nivel_inicial_jardin')}
+  UNION ALL SELECT department_id, 'Primaria' FROM coded WHERE {flag_sql('comun')} AND {flag_sql('primario')}
+  UNION ALL SELECT department_id, 'Secundaria' FROM coded WHERE {flag_sql('comun')} AND {flag_sql('secundario')}
+)
+SELECT department_id, level, count(*)::BIGINT AS level_rows FROM lv GROUP BY department_id, level"""
