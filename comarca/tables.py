@@ -63,8 +63,13 @@ class RegionalTables:
         return cells.join(quarantined.select("source_file").distinct(), "source_file", "left_anti")
 
     def raw(self, name: str) -> DataFrame:
-        """A raw input table read with its declared schema."""
-        return self.spark.read.schema(schemas.RAW[name]).parquet(f"{self.folder}/{name}.parquet")
+        """A raw input table read with its declared schema.
+
+        A table is the folder's ``<name>*.parquet`` files, so a table may
+        arrive as one file or as many appended parts.
+        """
+        return (self.spark.read.schema(schemas.RAW[name]).option("pathGlobFilter", f"{name}*.parquet")
+                .parquet(self.folder))
 
     @property
     def school_register(self) -> DataFrame:
