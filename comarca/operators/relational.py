@@ -56,29 +56,45 @@ def rank_by_counts(df: DataFrame, partition: list[str], value: str, name: str =
     return _null_safe_join(df, ranks, [*partition, value])
 
 
-def with_fact_position(df: DataFrame, *keys, salt_buckets: int = 64, name: str = "position") -> DataFrame:
-    """Number fact rows 1..n in key order without collecting a key's rows in one task.
-
-    Rows are spread over ``salt_buckets`` sub-groups per distinct key by a hash
-    of the whole row; counts per (key, bucket) are small and give each bucket
-    its offset; rows are numbered within (key, bucket).  Identical rows share a
-    bucket and still get distinct numbers.  Rows tied on every key are
-    numbered in arbitrary order.
+def rank_and_position(df: DataFrame, partition: str, value: str, tie_keys: list[str],
+                      rank_name: str = "rank", position_name: str = "position",
+                      salt_buckets: int = 64) -> DataFrame:
+    """``rank()`` of ``value`` descending within ``partition``, and positions 1..n over all rows.
+
+    Positions follow ``partition`` ascending, ``value`` descending, then
+    ``tie_keys`` ascending (NULLs last throughout); rows equal on all of them
+    are numbered in arbitrary order.  Nothing here gathers fact rows of a key
+    in one task:
+
+    * rows are counted per (partition, value, tie keys, bucket), where the
+      bucket is a hash of the whole row, so a hot key is split ``salt_buckets``
+      ways and identical rows still get distinct numbers;
+    * ranks and offsets come from windows over that counts table, partitioned
+      by ``partition``, plus one window over per-partition totals;
+    * rows are numbered within their (key, bucket) and shifted by the offset.
     """
-    key_names = [k if isinstance(k, str) else k[0] for k in keys]
+    keys = [partition, value, *tie_keys, "_bucket"]
     salted = df.withColumn("_bucket", F.pmod(F.xxhash64(*df.columns), F.lit(salt_buckets)))
-    counts = salted.groupBy(*key_names, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    ordered = Window.orderBy(*order_by(*keys), F.col("_bucket"))
-    offsets = counts.select(
-        *key_names, "_bucket",
-        F.coalesce(F.sum("_n").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("_offset"),
-    )
-    numbered = _null_safe_join(salted, offsets, [*key_names, "_bucket"])
-    within = Window.partitionBy(*key_names, "_bucket").orderBy(*[F.col(c) for c in df.columns])
-    return numbered.select(
-        *df.columns, (F.col("_offset") + F.row_number().over(within)).cast("int").alias(name)
+    counts = salted.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    totals = counts.groupBy(partition).agg(F.sum("_n").alias("_total"))
+    partition_offsets = totals.select(partition, F.coalesce(F.sum("_total").over(
+        Window.orderBy(F.asc_nulls_last(partition)).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_base"))
+    by_value = Window.partitionBy(partition).orderBy(F.desc_nulls_last(value))
+    in_partition = Window.partitionBy(partition).orderBy(
+        F.desc_nulls_last(value), *[F.asc_nulls_last(k) for k in tie_keys], F.col("_bucket"))
+    ranked = counts.select(
+        *keys,
+        (F.sum("_n").over(by_value.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+         - F.sum("_n").over(Window.partitionBy(partition, value)) + 1).cast("long").alias(rank_name),
+        F.coalesce(F.sum("_n").over(in_partition.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_within"),
     )
+    offsets = _null_safe_join(ranked, partition_offsets, [partition])
+    numbered = _null_safe_join(salted, offsets, keys)
+    tie = Window.partitionBy(*keys).orderBy(*[F.col(c) for c in df.columns])
+    position = F.col("_base") + F.col("_within") + F.row_number().over(tie)
+    return numbered.select(*df.columns, rank_name, position.cast("int").alias(position_name))
 
 
 def keep_ties_at_max(df: DataFrame, partition: list[str], value: str) -> DataFrame:

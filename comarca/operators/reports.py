@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULTS, Settings
 from ..functions.codes import code_prefix, zero_pad
-from .relational import keep_ties_at_max, rank_by_counts, with_fact_position, with_position
+from .relational import keep_ties_at_max, rank_and_position, rank_by_counts, with_position
 
 LEVEL_COUNTS = (("kindergartens", "Jardin"), ("primaries", "Primaria"), ("secondaries", "Secundaria"))
 
@@ -179,8 +179,7 @@ def exporter_ranking(departments: DataFrame, employment: DataFrame, min_exporter
     """
     facts = employment.where(F.col("exporters") > F.lit(min_exporters)).select("department_id", "exporters")
     joined = facts.join(departments.select("department_id", "province", "department"), "department_id")
-    ranked = rank_by_counts(joined, ["province"], "exporters", "province_rank")
-    ranked = ranked.select("province", "department", "exporters", "province_rank")
+    rows = joined.select("province", "department", "exporters")
     if not numbered:
-        return ranked
-    return with_fact_position(ranked, "province", "province_rank", "department", "exporters")
+        return rank_by_counts(rows, ["province"], "exporters", "province_rank")
+    return rank_and_position(rows, "province", "exporters", ["department"], "province_rank", "position")

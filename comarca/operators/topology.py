@@ -3,11 +3,13 @@
 Both work on exploded vertices and edges, so the heavy steps are joins and
 aggregations that Spark partitions by grid cell or by edge:
 
-* Gap repair snaps each vertex to the smallest vertex of another feature
-  within a tolerance.  Candidates come from an equi-join on grid cells of the
-  tolerance's size, so each vertex only meets the vertices of its 3 x 3
-  neighbouring cells.  Vertices lie on a fixed lattice, so a cell holds a
-  bounded number of distinct points per feature.
+* Gap repair first adds to every edge the other features' vertices lying
+  within a tolerance of it (T-junctions), then snaps each vertex to the
+  smallest vertex of another feature within the tolerance.  Candidates come
+  from equi-joins on grid cells of the tolerance's size, so a vertex only
+  meets the vertices of its 3 x 3 neighbouring cells.  Vertices lie on a
+  fixed lattice, so a cell holds a bounded number of distinct points per
+  feature.
 * Dissolving counts each undirected edge per group: edges shared by two
   departments of a province cancel, the outline edges remain.  Only the
   remaining edges of one province are chained into rings, by a small
@@ -20,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import shared_root
 from .spatial import normalise_winding
 
 
@@ -43,36 +46,101 @@ def assemble(points: DataFrame) -> DataFrame:
     return features.select("in1", F.transform("ps", lambda p: p["rings"]).alias("geometry"))
 
 
-def snap_vertices(outlines: DataFrame, tolerance: float) -> DataFrame:
+def _cells(tolerance: float):
+    return F.floor(F.col("x") / tolerance).alias("cx"), F.floor(F.col("y") / tolerance).alias("cy")
+
+
+def _neighbourhood():
+    """The 3 x 3 cell offsets around a cell."""
+    return F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
+                     for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
+
+
+def insert_junctions(points: DataFrame, tolerance: float, cell_factor: int = 16) -> DataFrame:
+    """Add to each edge the vertices of other features lying within ``tolerance`` of its interior.
+
+    Where one department's border has a vertex that its neighbour's edge
+    lacks (a T-junction), the neighbour gets that exact vertex, so both
+    borders carry the same points.  Each edge is walked in steps of the
+    cell (``cell_factor`` tolerances wide, so any cell size from one tolerance
+    up keeps the 3 x 3 search exact) and meets the vertices of the cells
+    around those steps, an equi-join on cells; nothing compares all edges
+    with all vertices.
+    """
+    cell = tolerance * cell_factor
+    in_ring = Window.partitionBy("in1", "part", "ring").orderBy("idx")
+    edges = points.select("*", F.lead("x").over(in_ring).alias("bx"), F.lead("y").over(in_ring).alias("by")) \
+        .where(F.col("bx").isNotNull())
+    length = F.hypot(F.col("bx") - F.col("x"), F.col("by") - F.col("y"))
+    steps = F.sequence(F.lit(0), F.ceil(length / cell).cast("int"))
+    walked = edges.select(
+        "in1", "part", "ring", "idx", F.col("x").alias("ax"), F.col("y").alias("ay"), "bx", "by",
+        F.explode(steps).alias("k"), length.alias("len"))
+    share = F.least(F.lit(1.0), F.col("k") * cell / F.greatest(F.col("len"), F.lit(1e-12)))
+    at = walked.select("*", (F.col("ax") + (F.col("bx") - F.col("ax")) * share).alias("x"),
+                       (F.col("ay") + (F.col("by") - F.col("ay")) * share).alias("y"))
+    edge_cells = at.select("in1", "part", "ring", "idx", "ax", "ay", "bx", "by", *_cells(cell)).select(
+        "in1", "part", "ring", "idx", "ax", "ay", "bx", "by",
+        F.inline(F.transform(_neighbourhood(), lambda o: F.struct((F.col("cx") + o["dx"]).alias("cx"),
+                                                                  (F.col("cy") + o["dy"]).alias("cy"))))).distinct()
+    vertices = points.select(F.col("in1").alias("other"), "x", "y").distinct().select(
+        "other", F.col("x").alias("vx"), F.col("y").alias("vy"), *_cells(cell))
+    dx, dy = F.col("bx") - F.col("ax"), F.col("by") - F.col("ay")
+    t = ((F.col("vx") - F.col("ax")) * dx + (F.col("vy") - F.col("ay")) * dy) / (dx * dx + dy * dy)
+    candidates = edge_cells.join(vertices, ["cx", "cy"]).where(F.col("other") != F.col("in1")).select(
+        "in1", "part", "ring", "idx", "vx", "vy", "ax", "ay", "bx", "by", t.alias("t"))
+    near = candidates.where(
+        (F.col("t") > 0) & (F.col("t") < 1)
+        & (F.hypot(F.col("ax") + F.col("t") * (F.col("bx") - F.col("ax")) - F.col("vx"),
+                   F.col("ay") + F.col("t") * (F.col("by") - F.col("ay")) - F.col("vy")) <= F.lit(tolerance))
+        & ~((F.col("vx") == F.col("ax")) & (F.col("vy") == F.col("ay")))
+        & ~((F.col("vx") == F.col("bx")) & (F.col("vy") == F.col("by")))
+    ).select("in1", "part", "ring", "idx", "t", F.col("vx").alias("x"), F.col("vy").alias("y")).distinct()
+    merged = points.select("in1", "part", "ring", "idx", F.lit(0.0).alias("t"), "x", "y").unionByName(near)
+    ordered = Window.partitionBy("in1", "part", "ring").orderBy("idx", "t")
+    return merged.select("in1", "part", "ring", (F.row_number().over(ordered) - 1).alias("idx"), "x", "y")
+
+
+def snap_points(points: DataFrame, tolerance: float) -> DataFrame:
     """Move each vertex onto the smallest (x, then y) vertex of another feature within ``tolerance``.
 
-    Both sides of a sliver map to the same smallest point, so shared borders
-    coincide afterwards.  Consecutive repeated points left by snapping are
-    dropped; rings stay closed.
+    Candidates come from an equi-join on grid cells of the tolerance's size.
+    Consecutive repeated points left by snapping are dropped.
     """
-    points = explode_points(outlines)
     vertices = points.select("in1", "x", "y").distinct()
-    cells = vertices.select("*", F.floor(F.col("x") / tolerance).alias("cx"),
-                            F.floor(F.col("y") / tolerance).alias("cy"))
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                        for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
+    cells = vertices.select("*", *_cells(tolerance))
     near = cells.select(
         F.col("in1").alias("other"), F.col("x").alias("ox"), F.col("y").alias("oy"),
-        F.inline(F.transform(offsets, lambda o: F.struct((F.col("cx") + o["dx"]).alias("cx"),
-                                                        (F.col("cy") + o["dy"]).alias("cy")))))
+        F.inline(F.transform(_neighbourhood(), lambda o: F.struct((F.col("cx") + o["dx"]).alias("cx"),
+                                                                  (F.col("cy") + o["dy"]).alias("cy")))))
     pairs = cells.join(near, ["cx", "cy"]).where(
         (F.col("other") != F.col("in1"))
         & (F.hypot(F.col("ox") - F.col("x"), F.col("oy") - F.col("y")) <= F.lit(tolerance))
         & ((F.col("ox") < F.col("x")) | ((F.col("ox") == F.col("x")) & (F.col("oy") < F.col("y")))))
-    targets = pairs.groupBy("in1", "x", "y").agg(F.min(F.struct(F.col("ox").alias("x"), F.col("oy").alias("y"))).alias("t"))
+    targets = pairs.groupBy("in1", "x", "y").agg(
+        F.min(F.struct(F.col("ox").alias("x"), F.col("oy").alias("y"))).alias("t"))
     moved = points.join(targets, ["in1", "x", "y"], "left").select(
         "in1", "part", "ring", "idx", F.coalesce(F.col("t.x"), F.col("x")).alias("x"),
         F.coalesce(F.col("t.y"), F.col("y")).alias("y"))
     in_ring = Window.partitionBy("in1", "part", "ring").orderBy("idx")
     repeated = F.coalesce((F.lag("x").over(in_ring) == F.col("x")) & (F.lag("y").over(in_ring) == F.col("y")),
                           F.lit(False))
-    deduped = moved.withColumn("_repeated", repeated).where(~F.col("_repeated")).drop("_repeated")
-    return assemble(deduped)
+    return moved.withColumn("_repeated", repeated).where(~F.col("_repeated")).drop("_repeated")
+
+
+def snap_vertices(outlines: DataFrame, tolerance: float, split_edges: bool = True) -> DataFrame:
+    """Make neighbouring borders coincide: add T-junction vertices, then snap vertices together.
+
+    Both sides of a sliver map to the same smallest point, so shared borders
+    coincide afterwards; rings stay closed.
+    """
+    points = explode_points(outlines)
+    if split_edges:
+        # Snapping reads the extended vertices twice; store them once in the
+        # shared checkpoint folder instead of recomputing the edge walk.
+        shared_root(outlines.sparkSession)
+        points = insert_junctions(points, tolerance).checkpoint()
+    return assemble(snap_points(points, tolerance))
 
 
 def boundary_edges(outlines: DataFrame, group) -> DataFrame:

@@ -65,11 +65,11 @@ class Run:
             self._record(name, written.count())
         return self.table(name)
 
-    def report(self, name: str, build, headings: dict) -> DataFrame:
+    def report(self, name: str, build, headings: dict, single_file: bool = True) -> DataFrame:
         """Like :meth:`stage`, and also print the report as CSV in position order."""
         if name not in self.done:
             written = write_table(build(), self.path(name))
-            write_report(written, f"{self.root}/printed/{name}", headings)
+            write_report(written, f"{self.root}/printed/{name}", headings, single_file=single_file)
             self._record(name, written.count())
         return self.table(name)
 
@@ -110,7 +110,7 @@ def regional_refresh(spark: SparkSession, folder: str, run_id: str | None = None
                EXPORTER_HEADINGS)
     run.stage("report_leading_activity", lambda: reports.leading_activity(departments, employment))
     run.report("report_exporter_ranking", lambda: reports.exporter_ranking(departments, employment),
-               RANKING_HEADINGS)
+               RANKING_HEADINGS, single_file=False)
 
     run.stage("employment_by_province", lambda: datasets.employment_by_province(departments, employment))
     run.stage("population_vs_schools", lambda: datasets.population_vs_schools(supply))

@@ -26,18 +26,20 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_report(df: DataFrame, path: str, headings: dict[str, str] | None = None,
-                 order: str = "position") -> None:
+                 order: str = "position", single_file: bool = True) -> None:
     """Replace the report at ``path``: CSV with a header, rows in ``order``.
 
-    Range partitioning on ``order`` keeps the parts in report order, so
+    Reports bounded by the geography (one row per department or province)
+    are printed as one file.  With ``single_file=False`` (reports over fact
+    rows) range partitioning on ``order`` writes parts in report order, so
     reading the part files by name gives the rows in order.  ``headings``
     renames columns for display; columns not named keep their names.
     """
     headings = headings or {}
     columns = [c for c in df.columns if c != order]
     shown = df.select(*[F.col(c).alias(headings.get(c, c)) for c in columns], F.col(order))
+    laid_out = shown.coalesce(1) if single_file else shown.repartitionByRange(order)
     (
-        shown.repartitionByRange(order).sortWithinPartitions(order)
-        .drop(order)
+        laid_out.sortWithinPartitions(order).drop(order)
         .write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
     )

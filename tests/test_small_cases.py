@@ -13,7 +13,7 @@ from comarca.config import DEFAULTS
 from comarca.functions.codes import flag_set, recode, strip_text, zero_pad
 from comarca.functions.text import format_millions, format_percent, rate_per, title_case, wrap_text
 from comarca.operators import census, datasets, normalise, reports, versions
-from comarca.operators.relational import rank_by_counts, with_fact_position
+from comarca.operators.relational import rank_and_position, rank_by_counts
 
 
 def _sheet(spark, rows, name="s.xlsx"):
@@ -104,10 +104,10 @@ def test_ranks_leave_gaps_and_positions_are_unique(spark):
     ranked = rank_by_counts(df, ["province"], "v", "r")
     got = sorted((r["province"] or "", r["v"], r["r"]) for r in ranked.collect())
     assert got == [("", 3, 1), ("P", 0, 4), ("P", 1, 3), ("P", 5, 1), ("P", 5, 1)]
-    numbered = with_fact_position(ranked, "province", "r", salt_buckets=4).collect()
+    numbered = rank_and_position(df, "province", "v", [], "r", "position", salt_buckets=4).collect()
     assert sorted(r["position"] for r in numbered) == [1, 2, 3, 4, 5]
-    order = [(r["province"], r["r"]) for r in sorted(numbered, key=lambda r: r["position"])]
-    assert order == [("P", 1), ("P", 1), ("P", 3), ("P", 4), (None, 1)]
+    order = [(r["province"], r["v"], r["r"]) for r in sorted(numbered, key=lambda r: r["position"])]
+    assert order == [("P", 5, 1), ("P", 5, 1), ("P", 1, 3), ("P", 0, 4), (None, 3, 1)]
 
 
 def test_box_summary(spark):

@@ -91,3 +91,16 @@ def test_jobs_over_the_tables(spark, medium):
     assert maps.where("no_data <> (employees IS NULL)").count() == 0
     areas = jobs.department_planar_areas(spark, medium).where("area_km2 <= 0").count()
     assert areas == 0
+
+
+def test_t_junction_gets_the_neighbours_vertex(spark):
+    big = [[[(0, 0), (2, 0), (2, 2), (0, 2), (0, 0)]]]
+    upper = [[[(2, 1), (3, 1), (3, 2), (2, 2), (2, 1)]]]
+    lower = [[[(2, 0), (3, 0), (3, 1), (2, 1), (2, 0)]]]
+    snapped = {r["in1"]: r["geometry"] for r in topology.snap_vertices(
+        _features(spark, [("big", big), ("upper", upper), ("lower", lower)]), 0.004).collect()}
+    assert [(p["x"], p["y"]) for p in snapped["big"][0][0]] == [(0, 0), (2, 0), (2, 1), (2, 2), (0, 2), (0, 0)]
+    outline = topology.dissolve(_features(spark, [(k, [[[(p["x"], p["y"]) for p in r] for r in part]
+                                                        for part in g]) for k, g in snapped.items()]),
+                                F.lit("all")).first()
+    assert len(outline["geometry"]) == 1 and len(outline["geometry"][0]) == 1
