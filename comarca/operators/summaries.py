@@ -104,3 +104,24 @@ def approx_distinct_schools(register: DataFrame, relative_error: float = 0.01) -
     return register.groupBy("jurisdiccion").agg(
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("cueanexo", relative_error).alias("distinct_schools"))
+
+
+def employment_change_by_department(departments: DataFrame, records: DataFrame, year: int,
+                                    settings: Settings = DEFAULTS) -> DataFrame:
+    """Employees per known department in ``year`` and the year before, with the change.
+
+    Both years are summed per department code in one pass over the records
+    (only the two years are read), then joined to the bounded departments
+    table.  ``change`` is NULL when either year is missing; ``relative_change``
+    is also NULL when the earlier year is 0.
+    """
+    coded = records.where(F.col("anio").isin(year - 1, year)).select(
+        employment_department_code("in_departamentos", settings).alias("department_id"), "anio", "empleo")
+    per_department = coded.groupBy("department_id").agg(
+        F.sum(F.when(F.col("anio") == year - 1, F.col("empleo"))).alias("previous_employees"),
+        F.sum(F.when(F.col("anio") == year, F.col("empleo"))).alias("employees"))
+    joined = departments.select("department_id", "province", "department").join(per_department, "department_id")
+    change = F.col("employees") - F.col("previous_employees")
+    return joined.select(
+        "department_id", "province", "department", "previous_employees", "employees", change.alias("change"),
+        ratio(change, "previous_employees").alias("relative_change"))

@@ -147,3 +147,11 @@ def employment_trend_by_year(spark: SparkSession, folder: str, settings: Setting
 def approx_distinct_schools_by_province(spark: SparkSession, folder: str) -> DataFrame:
     """Register rows and estimated distinct schools per jurisdiction."""
     return summaries.approx_distinct_schools(RegionalTables(spark, folder).school_register)
+
+
+def employment_change_by_department(spark: SparkSession, folder: str, year: int | None = None,
+                                    settings: Settings = DEFAULTS) -> DataFrame:
+    """Employees per department in the report year against the year before."""
+    t = _t(spark, folder, settings)
+    return summaries.employment_change_by_department(
+        t.departments, t.employment_records, year or settings.report_year, settings)

@@ -187,3 +187,15 @@ lv AS (
   UNION ALL SELECT department_id, 'Secundaria' FROM coded WHERE {flag_sql('comun')} AND {flag_sql('secundario')}
 )
 SELECT department_id, level, count(*)::BIGINT AS level_rows FROM lv GROUP BY department_id, level"""
+
+EMPLOYMENT_CHANGE_BY_DEPARTMENT_SQL = f"""WITH {DEPARTMENTS_SQL},
+e AS (
+  SELECT {EMPLOYMENT_CODE_SQL} AS department_id,
+         sum(CASE WHEN anio = 2021 THEN empleo END)::BIGINT AS previous_employees,
+         sum(CASE WHEN anio = 2022 THEN empleo END)::BIGINT AS employees
+  FROM employment_records WHERE anio IN (2021, 2022) GROUP BY 1
+)
+SELECT d.department_id, d.province, d.department, e.previous_employees, e.employees,
+       e.employees - e.previous_employees AS change,
+       (e.employees - e.previous_employees)::DOUBLE / nullif(e.previous_employees, 0) AS relative_change
+FROM departments d JOIN e ON d.department_id = e.department_id"""

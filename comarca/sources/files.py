@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# Timestamps in delimited files keep microseconds; Spark's default keeps milliseconds.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read comma-separated files with a header.
@@ -12,7 +15,7 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     Pass a schema for anything holding codes: inference drops leading zeros.
     Without one, types are inferred, which costs an extra pass over the data.
     """
-    reader = spark.read.option("header", True).option("escape", '"')
+    reader = spark.read.option("header", True).option("escape", '"').option("timestampFormat", TIMESTAMP_FORMAT)
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)

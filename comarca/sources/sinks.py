@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .files import TIMESTAMP_FORMAT
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the written table."""
@@ -41,5 +43,6 @@ def write_report(df: DataFrame, path: str, headings: dict[str, str] | None = Non
     laid_out = shown.coalesce(1) if single_file else shown.repartitionByRange(order)
     (
         laid_out.sortWithinPartitions(order).drop(order)
-        .write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+        .write.mode("overwrite").option("header", True).option("escape", '"')
+        .option("timestampFormat", TIMESTAMP_FORMAT).csv(path)
     )
