@@ -109,16 +109,26 @@ def register_flag_profile(register: DataFrame) -> DataFrame:
     return counted.select("flag", "raw_value", "rows", flag_set("raw_value").alias("is_set"))
 
 
-def register_code_validation(register: DataFrame) -> DataFrame:
-    """Register rows that cannot be placed in a department, one row per problem."""
+def register_problems() -> F.Column:
+    """The placement problems of a register row: ``no_id``, ``no_locality``, ``bad_locality``."""
     stripped = strip_text("codigo_localidad")
     problems = F.array(
         F.when(F.col("cueanexo").isNull(), F.lit("no_id")),
         F.when(F.col("codigo_localidad").isNull(), F.lit("no_locality")),
         F.when(F.col("codigo_localidad").isNotNull() & ~stripped.rlike(_ASCII_LOCALITY), F.lit("bad_locality")),
     )
-    return register.select(
-        "cueanexo", "codigo_localidad", F.explode(F.filter(problems, lambda p: p.isNotNull())).alias("problem"))
+    return F.filter(problems, lambda p: p.isNotNull())
+
+
+def register_code_validation(register: DataFrame) -> DataFrame:
+    """Register rows that cannot be placed in a department, one row per problem."""
+    return register.select("cueanexo", "codigo_localidad", F.explode(register_problems()).alias("problem"))
+
+
+def quarantined_register_rows(register: DataFrame) -> DataFrame:
+    """Whole register rows with at least one placement problem, with their problems."""
+    flagged = register.select("*", register_problems().alias("problems"))
+    return flagged.where(F.size("problems") > 0)
 
 
 def employment_duplicate_keys(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -9,6 +9,7 @@ memory.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,3 +33,25 @@ def latest_per_key(df: DataFrame, keys: list[str], stamp: str) -> DataFrame:
 def merge_latest(current: DataFrame, incoming: DataFrame, keys: list[str], stamp: str) -> DataFrame:
     """Upsert ``incoming`` into ``current`` by key: the newer stamp wins, ties keep either."""
     return latest_per_key(current.unionByName(incoming), keys, stamp)
+
+
+def upsert_versioned(spark, path: str, incoming: DataFrame, keys: list[str], stamp: str) -> DataFrame:
+    """Merge ``incoming`` into the keyed table at ``path`` and return the new current version.
+
+    The table keeps every version as a ``version=<n>`` partition: the new
+    version is the previous one merged with ``incoming`` (newer stamp wins),
+    appended as ``n + 1``.  Readers of an older version are never disturbed,
+    and a failed merge leaves the previous version current.
+    """
+    try:
+        stored = spark.read.parquet(path)
+        latest = stored.agg(F.max("version")).first()[0]
+    except AnalysisException:
+        stored, latest = None, None
+    if latest is None:
+        merged = latest_per_key(incoming, keys, stamp)
+    else:
+        merged = merge_latest(stored.where(F.col("version") == latest).drop("version"), incoming, keys, stamp)
+    version = (latest or 0) + 1
+    merged.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(path)
+    return spark.read.parquet(path).where(F.col("version") == version).drop("version")

@@ -139,3 +139,20 @@ def test_school_levels_flags(spark):
     ])
     got = sorted(tuple(r) for r in normalise.school_levels(raw).collect())
     assert got == [(1, "Jardin"), (3, "Primaria"), (3, "Secundaria")]
+
+
+def test_upsert_keeps_versions_and_newer_rows_win(spark):
+    import tempfile
+    path = tempfile.mkdtemp(prefix="upsert-") + "/current"
+
+    def rows(data):
+        return spark.createDataFrame(data, "k long, v string, t string").withColumn("t", F.col("t").cast("timestamp"))
+
+    first = versions.upsert_versioned(spark, path, rows([(1, "a", "2020-01-01 00:00:00"), (1, "b", "2021-01-01 00:00:00"),
+                                                         (2, "c", "2020-01-01 00:00:00")]), ["k"], "t")
+    assert {r["k"]: r["v"] for r in first.collect()} == {1: "b", 2: "c"}
+    second = versions.upsert_versioned(spark, path, rows([(1, "old", "2019-01-01 00:00:00"),
+                                                          (2, "new", "2022-01-01 00:00:00"),
+                                                          (3, "d", None)]), ["k"], "t")
+    assert {r["k"]: r["v"] for r in second.collect()} == {1: "b", 2: "new", 3: "d"}
+    assert sorted(r[0] for r in spark.read.parquet(path).select("version").distinct().collect()) == [1, 2]

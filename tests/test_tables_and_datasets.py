@@ -119,3 +119,50 @@ def test_approx_box_summary_ranks(spark, medium):
         for q, p in ((r["q1"], 0.25), (r["q2"], 0.5), (r["q3"], 0.75)):
             ranks = [i + 1 for i, v in enumerate(values) if v == q]
             assert ranks and any(abs(rank - p * n) <= 0.01 * n + 1 for rank in ranks)
+
+
+def _latest_check(df, raw, keys, stamp):
+    """Each key once; each output row is one of the key's rows with the latest stamp."""
+    import pandas as pd
+    got = df.toPandas()
+    assert not got.duplicated(keys).any()
+    pdf = raw.toPandas()
+    assert len(got) == len(pdf.drop_duplicates(keys))
+    best = pdf.assign(_s=pdf[stamp].fillna(pd.Timestamp.min)).groupby(keys, dropna=False)["_s"].transform("max")
+    winners = pdf[pdf[stamp].fillna(pd.Timestamp.min) == best]
+    cols = list(got.columns)
+    allowed = {tuple(r) for r in winners[cols].astype(str).itertuples(index=False)}
+    assert all(tuple(r) in allowed for r in got[cols].astype(str).itertuples(index=False))
+
+
+@pytest.mark.parametrize("which", ["medium", "odd"])
+def test_school_register_current(spark, request, which, tmp_path):
+    from comarca.tables import RegionalTables
+    folder = request.getfixturevalue(which)
+    df = N.school_register_current(spark, folder, output=str(tmp_path / "current"))
+    raw = RegionalTables(spark, folder).school_register.select(*df.columns)
+    _latest_check(df, raw, ["cueanexo"], "fecha_actualizacion")
+
+
+@pytest.mark.parametrize("which", ["medium", "odd"])
+def test_employment_latest_release(spark, request, which, tmp_path):
+    from comarca.operators.normalise import employment_department_code
+    from comarca.tables import RegionalTables
+    folder = request.getfixturevalue(which)
+    df = N.employment_latest_release(spark, folder, output=str(tmp_path / "latest"))
+    raw = RegionalTables(spark, folder).employment_records.select(
+        "anio", employment_department_code("in_departamentos").alias("department_id"), "clae6", "genero", "empleo",
+        "establecimientos", "empresas_exportadoras", "fecha_publicacion")
+    _latest_check(df, raw, ["anio", "department_id", "clae6", "genero"], "fecha_publicacion")
+
+
+@pytest.mark.parametrize("job,statement", [
+    ("employment_stream_ingest", NS.EMPLOYMENT_TABLE_SQL),
+    ("employment_stream_province_totals", DS.EMPLOYMENT_STREAM_PROVINCE_TOTALS_SQL),
+    ("register_stream_level_counts", DS.REGISTER_STREAM_LEVEL_COUNTS_SQL),
+])
+def test_streams_match_sql(spark, medium, tmp_path, job, statement):
+    from comarca.streaming import jobs
+    N.census_block_errors(spark, medium)
+    df = getattr(jobs, job)(spark, medium, output=str(tmp_path / "out"), checkpoint=str(tmp_path / "ck"))
+    assert_same(df, medium, statement)
