@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.cleaning import drop_blank_rows, rename_columns, select_positions
+
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
       "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
@@ -140,3 +142,15 @@ def as_columns(cells: DataFrame, count: int, prefix: str = "c") -> DataFrame:
 def with_header(cells: DataFrame, skip_rows: int) -> DataFrame:
     """Rows after ``skip_rows`` preamble rows and one header row (row positions kept)."""
     return cells.where(F.col("row_index") > F.lit(skip_rows))
+
+
+def sheet_table(cells: DataFrame, skip_rows: int, positions: list[int], names: list[str]) -> DataFrame:
+    """A sheet's data rows as a table: the cells at ``positions`` under ``names``, as text.
+
+    ``skip_rows`` preamble rows and the header row after them are left out;
+    blank rows are dropped.  Cast the columns to their types afterwards.
+    """
+    width = max(positions) + 1
+    rows = as_columns(with_header(cells, skip_rows), width)
+    picked = rename_columns(select_positions(rows, [2 + p for p in positions]), names)
+    return drop_blank_rows(picked, names)
