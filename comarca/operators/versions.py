@@ -45,9 +45,11 @@ def upsert_versioned(spark, path: str, incoming: DataFrame, keys: list[str], sta
     """
     try:
         stored = spark.read.parquet(path)
-        latest = stored.agg(F.max("version")).first()[0]
     except AnalysisException:
-        stored, latest = None, None
+        stored = None
+    latest = None
+    if stored is not None and "version" in stored.columns:
+        latest = stored.agg(F.max("version")).first()[0]
     if latest is None:
         merged = latest_per_key(incoming, keys, stamp)
     else:
