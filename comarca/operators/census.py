@@ -161,9 +161,9 @@ def census_block_errors(cells: DataFrame, settings: Settings = DEFAULTS) -> Data
     )
 
 
-def census_total_mismatch(cells: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def census_total_mismatch(cells: DataFrame, settings: Settings = DEFAULTS, strict: bool = True) -> DataFrame:
     """Blocks whose printed total differs from the sum of all their detail rows."""
-    blocks = census_block_summary(cells, settings)
+    blocks = census_block_summary(cells, settings, strict)
     return blocks.where(~F.col("printed_total").eqNullSafe(F.col("summed_total"))).select(
         "source_file", F.col("marker_row").alias("row_index"), "department_id", "printed_total",
         "summed_total", (F.col("printed_total") - F.col("summed_total")).alias("difference"),

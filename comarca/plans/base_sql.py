@@ -64,14 +64,16 @@ census_blk AS (
 ),
 census_det AS (
   SELECT b.source_file, b.marker_row, b.code, b.name, n.row_index,
-         TRY_CAST(n.c1 AS INTEGER) AS age, TRY_CAST(n.c2 AS BIGINT) AS people,
+         CASE WHEN regexp_full_match(n.c1, '[+-]?[0-9]+') THEN TRY_CAST(n.c1 AS INTEGER) END AS age,
+         CASE WHEN regexp_full_match(n.c2, '[+-]?[0-9]+') THEN TRY_CAST(n.c2 AS BIGINT) END AS people,
          coalesce(regexp_full_match(n.c1, '[+-]?[0-9]+') AND regexp_full_match(n.c2, '[+-]?[0-9]+'), false) AS whole
   FROM census_blk b JOIN census_nb n
     ON n.source_file = b.source_file AND n.rn > b.rn + 1
    AND n.rn < coalesce(b.total_rn, b.next_rn, 9223372036854775807)
 ),
 census_tot AS (
-  SELECT b.source_file, b.marker_row, b.code, b.name, CAST(n.c2 AS BIGINT) AS printed
+  SELECT b.source_file, b.marker_row, b.code, b.name,
+         CASE WHEN regexp_full_match(n.c2, '[+-]?[0-9]+') THEN TRY_CAST(n.c2 AS BIGINT) END AS printed
   FROM census_blk b LEFT JOIN census_nb n ON n.source_file = b.source_file AND n.rn = b.total_rn
 ),
 census_bad AS (
