@@ -34,11 +34,15 @@ def ring_twice_area(ring: Column) -> Column:
 
 
 def normalise_winding(geometry: Column) -> Column:
-    """Outer rings counterclockwise, holes clockwise; other rings reversed, nothing moved."""
+    """Outer rings counterclockwise, holes clockwise.
+
+    A ring already wound that way keeps its point order; any other ring
+    (including one without area) is reversed.  No point moves.
+    """
     return F.transform(geometry, lambda part: F.transform(
         part, lambda ring, i: F.when(
-            ((i == 0) & (ring_twice_area(ring) < 0)) | ((i > 0) & (ring_twice_area(ring) > 0)),
-            F.reverse(ring)).otherwise(ring)))
+            ((i == 0) & (ring_twice_area(ring) > 0)) | ((i > 0) & (ring_twice_area(ring) < 0)),
+            ring).otherwise(F.reverse(ring))))
 
 
 def area_and_centroid(geometry: Column) -> Column:
