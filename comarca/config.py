@@ -60,6 +60,8 @@ class Settings:
     report_year: int = 2022
     # Census sheets: rows below this index are preamble and header.
     census_first_row: int = 13
+    # Census sheets are segmented in slices of this many row positions per task.
+    census_slice_rows: int = 16_384
     block_start: str = "AREA"
     block_end: str = "Total"
     census_recode: dict = field(default_factory=lambda: dict(CENSUS_RECODE))

@@ -5,9 +5,10 @@ opened by a marker row (``AREA # 02007`` and the department name), an inner
 header row, one row per age, and a ``Total`` row carrying the printed total.
 Rows between blocks (notes, a trailing summary) belong to no department.
 
-Segmentation is positional, so it runs as windows over each sheet in row
-order.  A sheet holds one province (ages times departments, a few thousand
-rows), so a sheet per task is the natural unit and sheets run in parallel.
+Segmentation is positional, so it runs as windows in row order.  The
+windows run over fixed-size slices of a sheet rather than whole sheets, and
+a small per-slice table carries the open block across slice edges, so a
+sheet of any length spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -25,42 +26,63 @@ def label_census_rows(cells: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     """Label every non-blank census row with its block and its role in it.
 
     Returns ``source_file, row_index, c1, c2`` (stripped) and
-    ``block`` (running marker count within the sheet, 0 before the first),
-    ``kind`` (one of :data:`ROW_KINDS`), the block's ``marker_row``,
+    ``marker_row`` (row of the block's marker, NULL before a sheet's first
+    marker), ``kind`` (one of :data:`ROW_KINDS`), the block's
     ``department_id`` and ``department`` (from the marker, before any recode),
     ``total_row`` and ``printed_total_text`` (NULL when the block has no Total).
+
+    No task holds more than one slice of a sheet, however long the sheet:
+
+    * each sheet is cut into slices of ``settings.census_slice_rows``
+      consecutive row positions;
+    * one summary row per slice (its last marker, whether it ends on a
+      marker) goes through a window over slices, which carries the latest
+      earlier marker into every slice; that table is the sheet divided by the
+      slice size;
+    * windows partitioned by (sheet, slice) find each row's marker and
+      whether the row just before it is a marker;
+    * block attributes (the marker's text, the first Total) are aggregated
+      per block, partially before the shuffle, and joined back by block.
     """
     rows = (
         cells.where(F.col("row_index") >= settings.census_first_row)
         .dropna(how="all", subset=["c1", "c2", "c3", "c4"])
-        .select("source_file", "row_index", strip_text("c1").alias("c1"), strip_text("c2").alias("c2"))
+        .select("source_file", "row_index", strip_text("c1").alias("c1"), strip_text("c2").alias("c2"),
+                F.floor(F.col("row_index") / F.lit(settings.census_slice_rows)).alias("slice"))
+        .withColumn("is_marker", starts_with("c1", settings.block_start))
+    )
+    marker_here = F.when(F.col("is_marker"), F.col("row_index"))
+    slices = rows.groupBy("source_file", "slice").agg(
+        F.max(marker_here).alias("last_marker"),
+        F.max_by(F.col("is_marker"), F.col("row_index")).alias("ends_on_marker"),
+    )
+    earlier = Window.partitionBy("source_file").orderBy("slice")
+    carried = slices.select(
+        "source_file", "slice",
+        F.max("last_marker").over(earlier.rowsBetween(Window.unboundedPreceding, -1)).alias("marker_before"),
+        F.lag("ends_on_marker").over(earlier).alias("marker_just_before"),
     )
-    in_sheet = Window.partitionBy("source_file").orderBy("row_index")
-    running = in_sheet.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    is_marker = starts_with("c1", settings.block_start)
-    rows = rows.select(
-        "*",
-        is_marker.alias("is_marker"),
-        F.sum(is_marker.cast("int")).over(running).alias("block"),
-        F.coalesce(F.lag(is_marker).over(in_sheet), F.lit(False)).alias("after_marker"),
+    in_slice = Window.partitionBy("source_file", "slice").orderBy("row_index")
+    rows = rows.join(carried, ["source_file", "slice"]).select(
+        "source_file", "row_index", "c1", "c2", "is_marker",
+        F.coalesce(F.max(marker_here).over(in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+                   F.col("marker_before")).alias("marker_row"),
+        F.coalesce(F.lag("is_marker").over(in_slice), F.col("marker_just_before"), F.lit(False))
+        .alias("after_marker"),
     )
     # Inside a block: the marker, then exactly one skipped header row, then
-    # details up to the first Total.  The same sheet partitioning serves this
-    # second window, so it adds a sort within tasks but no shuffle.
-    in_block = Window.partitionBy("source_file", "block")
-    candidate = (F.col("block") > 0) & ~F.col("is_marker") & ~F.col("after_marker")
-    total_here = candidate & starts_with("c1", settings.block_end)
-    rows = rows.select(
-        "*",
-        F.min(F.when(F.col("is_marker"), F.col("row_index"))).over(in_block).alias("marker_row"),
-        F.max(F.when(F.col("is_marker"), F.col("c1"))).over(in_block).alias("marker_text"),
-        F.max(F.when(F.col("is_marker"), F.col("c2"))).over(in_block).alias("department"),
-        F.min(F.when(total_here, F.col("row_index"))).over(in_block).alias("total_row"),
-        F.min_by(F.col("c2"), F.when(total_here, F.col("row_index"))).over(in_block)
-        .alias("printed_total_text"),
+    # details up to the first Total.  One aggregation per block finds the
+    # marker's text and the first Total, and is joined back by block.
+    total_here = ~F.col("is_marker") & ~F.col("after_marker") & starts_with("c1", settings.block_end)
+    blocks = rows.where(F.col("marker_row").isNotNull()).groupBy("source_file", "marker_row").agg(
+        F.max(F.when(F.col("is_marker"), F.col("c1"))).alias("marker_text"),
+        F.max(F.when(F.col("is_marker"), F.col("c2"))).alias("department"),
+        F.min(F.when(total_here, F.col("row_index"))).alias("total_row"),
+        F.min_by(F.col("c2"), F.when(total_here, F.col("row_index"))).alias("printed_total_text"),
     )
+    rows = rows.join(blocks, ["source_file", "marker_row"], "left")
     kind = (
-        F.when(F.col("block") == 0, "outside")
+        F.when(F.col("marker_row").isNull(), "outside")
         .when(F.col("is_marker"), "marker")
         .when(F.col("after_marker"), "header")
         .when(F.col("row_index") == F.col("total_row"), "total")
@@ -68,9 +90,8 @@ def label_census_rows(cells: DataFrame, settings: Settings = DEFAULTS) -> DataFr
         .otherwise("outside")
     )
     return rows.select(
-        "source_file", "row_index", "c1", "c2", "block", kind.alias("kind"), "marker_row",
-        code_suffix("marker_text", 5).alias("department_id"), "department", "total_row",
-        "printed_total_text",
+        "source_file", "row_index", "c1", "c2", "marker_row", kind.alias("kind"),
+        code_suffix("marker_text", 5).alias("department_id"), "department", "total_row", "printed_total_text",
     )
 
 
@@ -94,12 +115,13 @@ def _parsed(labelled: DataFrame, strict: bool) -> DataFrame:
     marker = (F.col("source_file"), F.lit(" row "), F.col("marker_row").cast("string"))
     age, people = _whole("c1", "int"), _whole("c2", "long")
     printed = _whole("printed_total_text", "long")
+    in_block = F.col("marker_row").isNotNull()
     if strict:
         age = F.when(detail & age.isNull(), _fail("census age is not a whole number in ", *where)).otherwise(age)
         people = F.when(detail & people.isNull(), _fail("census count is not a whole number in ", *where)).otherwise(people)
         printed = (
-            F.when(F.col("total_row").isNull(), _fail("census block has no Total row: ", *marker))
-            .when(printed.isNull(), _fail("census total is not a whole number in block at ", *marker))
+            F.when(in_block & F.col("total_row").isNull(), _fail("census block has no Total row: ", *marker))
+            .when(in_block & printed.isNull(), _fail("census total is not a whole number in block at ", *marker))
             .otherwise(printed)
         )
     return labelled.select("*", age.alias("age"), people.alias("people"), printed.alias("printed_total"))
@@ -116,13 +138,12 @@ def census_block_rows(cells: DataFrame, settings: Settings = DEFAULTS, strict: b
 def census_block_summary(cells: DataFrame, settings: Settings = DEFAULTS, strict: bool = True) -> DataFrame:
     """One row per block: marker position, code, name, band sums, sum of all ages and printed total.
 
-    A single aggregation over the labelled rows; it reuses the sheet
-    partitioning of the windows, so it adds no shuffle.  Codes are as printed.
+    One aggregation per block with partial aggregation, so a long block is
+    summed map-side before its rows meet.  Codes are as printed.
     """
-    rows = _parsed(label_census_rows(cells, settings), strict).where(F.col("block") > 0)
+    rows = _parsed(label_census_rows(cells, settings), strict).where(F.col("marker_row").isNotNull())
     detail = F.col("kind") == "detail"
-    return rows.groupBy("source_file", "block").agg(
-        F.max("marker_row").alias("marker_row"),
+    return rows.groupBy("source_file", "marker_row").agg(
         F.max("department_id").alias("department_id"),
         F.max("department").alias("department"),
         *[
