@@ -125,3 +125,32 @@ def employment_change_by_department(departments: DataFrame, records: DataFrame,
     return joined.select(
         "department_id", "province", "department", "previous_employees", "employees", change.alias("change"),
         ratio(change, "previous_employees").alias("relative_change"))
+
+
+def sector_concentration(departments: DataFrame, employment: DataFrame, activities: DataFrame) -> DataFrame:
+    """How concentrated each province's catalogued employment is across sectors.
+
+    Per province: catalogued ``employees``, the number of ``sectors`` with
+    employees, ``hhi`` (the Herfindahl index: the sum over sectors of the
+    squared share of the province's employees, 1 for a single sector), and
+    the ``largest_sector`` with its ``largest_share`` (ties go to the first
+    sector name).  Uncatalogued activities drop out; unknown departments form
+    a NULL province.  Facts are summed per (department, activity) before
+    meeting the catalogue and the departments, so only that bounded table is
+    joined and the province step works on at most provinces x sectors rows.
+    """
+    per_activity = employment.groupBy("department_id", "activity_code").agg(F.sum("employees").alias("employees"))
+    catalogued = per_activity.join(activities.select("activity_code", "sector"), "activity_code")
+    located = catalogued.join(departments.select("department_id", "province"), "department_id", "left")
+    per_sector = located.groupBy("province", "sector").agg(F.sum("employees").alias("employees")) \
+        .where(F.col("employees").isNotNull())
+    total = F.sum("employees")
+    return per_sector.groupBy("province").agg(
+        total.cast("long").alias("employees"),
+        F.count_if(F.col("employees") > 0).cast("long").alias("sectors"),
+        ratio(F.sum(F.col("employees").cast("double") * F.col("employees").cast("double")),
+              total.cast("double") * total.cast("double")).alias("hhi"),
+        F.min_by("sector", F.struct((-F.col("employees")).alias("e"), F.col("sector").alias("s")))
+        .alias("largest_sector"),
+        ratio(F.max("employees"), total).alias("largest_share"),
+    )

@@ -155,3 +155,9 @@ def employment_change_by_department(spark: SparkSession, folder: str, year: int
     t = _t(spark, folder, settings)
     return summaries.employment_change_by_department(
         t.departments, t.employment_records, year or settings.report_year, settings)
+
+
+def sector_concentration_by_province(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Herfindahl index of report-year employment over catalogued sectors, per province."""
+    t = _t(spark, folder, settings)
+    return summaries.sector_concentration(t.departments, t.employment, t.activities)

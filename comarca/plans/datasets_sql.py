@@ -199,3 +199,18 @@ SELECT d.department_id, d.province, d.department, e.previous_employees, e.employ
        e.employees - e.previous_employees AS change,
        (e.employees - e.previous_employees)::DOUBLE / nullif(e.previous_employees, 0) AS relative_change
 FROM departments d JOIN e ON d.department_id = e.department_id"""
+
+SECTOR_CONCENTRATION_BY_PROVINCE_SQL = f"""{_ALL},
+per_sector AS (
+  SELECT d.province, a.sector, sum(e.employees) AS employees
+  FROM employment e JOIN activities a ON e.activity_code = a.activity_code
+  LEFT JOIN departments d ON e.department_id = d.department_id
+  GROUP BY d.province, a.sector
+  HAVING sum(e.employees) IS NOT NULL)
+SELECT province, sum(employees)::BIGINT AS employees,
+       count(*) FILTER (WHERE employees > 0)::BIGINT AS sectors,
+       sum(employees::DOUBLE * employees::DOUBLE)
+         / nullif(sum(employees)::DOUBLE * sum(employees)::DOUBLE, 0) AS hhi,
+       first(sector ORDER BY employees DESC, sector) AS largest_sector,
+       max(employees)::DOUBLE / nullif(sum(employees)::DOUBLE, 0) AS largest_share
+FROM per_sector GROUP BY province"""

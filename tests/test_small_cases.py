@@ -156,3 +156,26 @@ def test_upsert_keeps_versions_and_newer_rows_win(spark):
                                                           (3, "d", None)]), ["k"], "t")
     assert {r["k"]: r["v"] for r in second.collect()} == {1: "b", 2: "new", 3: "d"}
     assert sorted(r[0] for r in spark.read.parquet(path).select("version").distinct().collect()) == [1, 2]
+
+
+def test_sector_concentration(spark):
+    from comarca.operators import summaries
+
+    departments = spark.createDataFrame(
+        [("02007", "Norte"), ("02014", "Norte"), ("06028", "Sur")], "department_id string, province string")
+    activities = spark.createDataFrame(
+        [(11, "Agro"), (12, "Agro"), (21, "Minas"), (31, "Textil")], "activity_code int, sector string")
+    employment = spark.createDataFrame([
+        ("02007", 11, 30), ("02014", 12, 10), ("02007", 21, 40), ("02014", 31, None),  # Norte: 40 / 40 / null
+        ("06028", 31, 50), ("06028", 99, 1000),       # Sur: one sector; activity 99 is not catalogued
+        ("99999", 21, 5),                              # unknown department: NULL province
+        ("06028", 21, 0),                              # a sector with no employees
+    ], "department_id string, activity_code int, employees long")
+    got = {r["province"]: r for r in summaries.sector_concentration(departments, employment, activities).collect()}
+    assert set(got) == {"Norte", "Sur", None}
+    norte = got["Norte"]
+    assert (norte["employees"], norte["sectors"], norte["largest_sector"]) == (80, 2, "Agro")
+    assert norte["hhi"] == pytest.approx(0.5) and norte["largest_share"] == pytest.approx(0.5)
+    sur = got["Sur"]
+    assert (sur["employees"], sur["sectors"], sur["largest_sector"], sur["hhi"]) == (50, 1, "Textil", 1.0)
+    assert got[None]["hhi"] == 1.0

@@ -44,6 +44,7 @@ CASES = [
     (D.establishments_by_department, DS.ESTABLISHMENTS_BY_DEPARTMENT_SQL),
     (D.employment_trend_by_year, DS.EMPLOYMENT_TREND_BY_YEAR_SQL),
     (D.employment_change_by_department, DS.EMPLOYMENT_CHANGE_BY_DEPARTMENT_SQL),
+    (D.sector_concentration_by_province, DS.SECTOR_CONCENTRATION_BY_PROVINCE_SQL),
     (Q.code_error_rates, QS.CODE_ERROR_RATES_SQL),
     (Q.key_violations, QS.KEY_VIOLATIONS_SQL),
     (Q.unknown_school_departments, QS.UNKNOWN_SCHOOL_DEPARTMENTS_SQL),
