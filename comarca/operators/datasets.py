@@ -47,6 +47,28 @@ def population_per_school(points: DataFrame) -> DataFrame:
     return points.select("*", ratio("population", "schools").alias("population_per_school"))
 
 
+def school_level_gaps(per_school: DataFrame, percentile: float = 0.9) -> DataFrame:
+    """Departments short of mainstream schools at a level, against the national spread.
+
+    For each level the exact ``percentile`` (linear interpolation) of
+    population per school is taken over the departments that have schools
+    at that level.  A row is kept when its population per school lies
+    strictly above that threshold (``gap`` = ``above_percentile``) or when
+    school-age population has no school at all (``gap`` = ``no_school``).
+    The percentile runs per level over department rows, which the geography
+    bounds; the few thresholds are joined back by level.
+    """
+    thresholds = per_school.where(F.col("population_per_school").isNotNull()).groupBy("level").agg(
+        F.percentile("population_per_school", F.lit(percentile)).alias("threshold"))
+    gap = (
+        F.when((F.col("schools") == 0) & (F.col("population") > 0), F.lit("no_school"))
+        .when(F.col("population_per_school") > F.col("threshold"), F.lit("above_percentile"))
+    )
+    rated = per_school.join(thresholds, "level", "left").select("*", gap.alias("gap"))
+    return rated.where(F.col("gap").isNotNull()).select(
+        "province", "department", "level", "population", "schools", "population_per_school", "threshold", "gap")
+
+
 def school_counts(supply: DataFrame) -> DataFrame:
     """Mainstream level count per report row: a school counts once per level offered."""
     total = sum((F.col(name) for name, _ in LEVEL_COUNTS[1:]), F.col(LEVEL_COUNTS[0][0]))

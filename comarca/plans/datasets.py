@@ -37,6 +37,13 @@ def population_per_school(spark: SparkSession, folder: str, settings: Settings =
     return datasets.population_per_school(datasets.population_vs_schools(_supply(_t(spark, folder, settings))))
 
 
+def school_level_gaps(spark: SparkSession, folder: str, percentile: float = 0.9,
+                      settings: Settings = DEFAULTS) -> DataFrame:
+    """Departments whose population per mainstream school at a level is above the national percentile."""
+    per_school = datasets.population_per_school(datasets.population_vs_schools(_supply(_t(spark, folder, settings))))
+    return datasets.school_level_gaps(per_school, percentile)
+
+
 def school_medians(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Median mainstream level count per department of each province, smallest first."""
     return datasets.school_medians(_supply(_t(spark, folder, settings)))

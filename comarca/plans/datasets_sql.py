@@ -38,6 +38,20 @@ POPULATION_PER_SCHOOL_SQL = f"""WITH points AS ({POPULATION_VS_SCHOOLS_SQL})
 SELECT *, CASE WHEN schools = 0 THEN NULL ELSE population::DOUBLE / schools END AS population_per_school
 FROM points"""
 
+SCHOOL_LEVEL_GAPS_SQL = f"""WITH per_school AS ({POPULATION_PER_SCHOOL_SQL}),
+thresholds AS (
+  SELECT level, quantile_cont(population_per_school, 0.9) AS threshold
+  FROM per_school WHERE population_per_school IS NOT NULL GROUP BY level
+),
+rated AS (
+  SELECT p.*, t.threshold,
+         CASE WHEN p.schools = 0 AND p.population > 0 THEN 'no_school'
+              WHEN p.population_per_school > t.threshold THEN 'above_percentile' END AS gap
+  FROM per_school p LEFT JOIN thresholds t ON p.level = t.level
+)
+SELECT province, department, level, population, schools, population_per_school, threshold, gap
+FROM rated WHERE gap IS NOT NULL"""
+
 SCHOOL_MEDIANS_SQL = _over_supply("""
 , m AS (
   SELECT province, median(kindergartens + primaries + secondaries)::DOUBLE AS median FROM supply GROUP BY province

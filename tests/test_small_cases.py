@@ -179,3 +179,16 @@ def test_sector_concentration(spark):
     sur = got["Sur"]
     assert (sur["employees"], sur["sectors"], sur["largest_sector"], sur["hhi"]) == (50, 1, "Textil", 1.0)
     assert got[None]["hhi"] == 1.0
+
+
+def test_school_level_gaps(spark):
+    per_school = spark.createDataFrame([
+        ("P", "a", "Primaria", 100, 10, 10.0), ("P", "b", "Primaria", 200, 10, 20.0),
+        ("P", "c", "Primaria", 300, 10, 30.0), ("P", "d", "Primaria", 50, 0, None),
+        ("P", "e", "Primaria", 0, 0, None), ("P", "a", "Jardin", 40, 2, 20.0),
+    ], "province string, department string, level string, population long, schools long, "
+       "population_per_school double")
+    got = sorted((r["department"], r["level"], r["gap"], r["threshold"])
+                 for r in datasets.school_level_gaps(per_school, 0.5).collect())
+    # Primary median of 10, 20, 30 is 20: only c lies above; d has children and no school; e has neither.
+    assert got == [("c", "Primaria", "above_percentile", 20.0), ("d", "Primaria", "no_school", 20.0)]

@@ -27,6 +27,7 @@ CASES = [
     (D.employment_by_province, DS.EMPLOYMENT_BY_PROVINCE_SQL),
     (D.population_vs_schools, DS.POPULATION_VS_SCHOOLS_SQL),
     (D.population_per_school, DS.POPULATION_PER_SCHOOL_SQL),
+    (D.school_level_gaps, DS.SCHOOL_LEVEL_GAPS_SQL),
     (D.school_medians, DS.SCHOOL_MEDIANS_SQL),
     (D.school_box_summary, DS.SCHOOL_BOX_SUMMARY_SQL),
     (D.per_capita_rates, DS.PER_CAPITA_RATES_SQL),
