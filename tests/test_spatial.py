@@ -104,3 +104,53 @@ def test_t_junction_gets_the_neighbours_vertex(spark):
                                                         for part in g]) for k, g in snapped.items()]),
                                 F.lit("all")).first()
     assert len(outline["geometry"]) == 1 and len(outline["geometry"][0]) == 1
+
+
+def _signed(ring):
+    return sum(a["x"] * b["y"] - b["x"] * a["y"] for a, b in zip(ring, ring[1:])) / 2.0
+
+
+def _points(ring):
+    return [(p["x"], p["y"]) for p in ring]
+
+
+def test_outline_ingest_winds_rings_without_moving_points(spark, medium):
+    raw = {r["in1"]: r["geometry"] for r in spark.read.parquet(f"{medium}/department_outlines.parquet").collect()}
+    table = jobs.outline_ingest(spark, medium).collect()
+    assert sorted(r["in1"] for r in table) == sorted(raw) and {r["srid"] for r in table} == {4326}
+    for row in table:
+        before = raw[row["in1"]]
+        assert [len(part) for part in row["geometry"]] == [len(part) for part in before]
+        for part, old_part in zip(row["geometry"], before):
+            for k, (ring, old) in enumerate(zip(part, old_part)):
+                assert _points(ring) in (_points(old), _points(old)[::-1])
+                area = _signed(ring)
+                assert area == 0 or (area > 0) == (k == 0)
+
+
+def test_projected_outlines_keep_their_structure(spark, medium):
+    kept = {r["in1"]: r["geometry"] for r in jobs.continental_departments(spark, medium).collect()}
+    projected = jobs.reproject_outlines(spark, medium).collect()
+    assert sorted(r["in1"] for r in projected) == sorted(kept) and {r["srid"] for r in projected} == {5346}
+    for row in projected:
+        shape = [[len(ring) for ring in part] for part in row["geometry"]]
+        assert shape == [[len(ring) for ring in part] for part in kept[row["in1"]]]
+
+
+def test_school_map_caps_and_flags(spark, medium):
+    maps = jobs.school_map(spark, medium).collect()
+    assert len(maps) == jobs.continental_departments(spark, medium).count()
+    for r in maps:
+        assert r["no_data"] == (r["schools"] is None)
+        assert r["colour_value"] == (None if r["schools"] is None else min(r["schools"], 400))
+
+
+def test_closing_gaps_only_moves_points_onto_input_vertices(spark, medium):
+    raw = spark.read.parquet(f"{medium}/department_outlines.parquet").collect()
+    vertices = {(p["x"], p["y"]) for r in raw for part in r["geometry"] for ring in part for p in ring}
+    closed = jobs.close_boundary_gaps(spark, medium).collect()
+    assert sorted(r["in1"] for r in closed) == sorted(r["in1"] for r in raw)
+    for r in closed:
+        for part in r["geometry"]:
+            for ring in part:
+                assert set(_points(ring)) <= vertices and _points(ring)[0] == _points(ring)[-1]
