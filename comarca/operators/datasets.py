@@ -55,16 +55,16 @@ def school_level_gaps(per_school: DataFrame, percentile: float = 0.9) -> DataFra
     at that level.  A row is kept when its population per school lies
     strictly above that threshold (``gap`` = ``above_percentile``) or when
     school-age population has no school at all (``gap`` = ``no_school``).
-    The percentile runs per level over department rows, which the geography
-    bounds; the few thresholds are joined back by level.
+    The percentile is a window per level over department rows, which the
+    geography bounds, so the input is computed once.
     """
-    thresholds = per_school.where(F.col("population_per_school").isNotNull()).groupBy("level").agg(
-        F.percentile("population_per_school", F.lit(percentile)).alias("threshold"))
+    # percentile skips NULLs, so departments without schools do not move the threshold.
+    threshold = F.percentile("population_per_school", F.lit(percentile)).over(Window.partitionBy("level"))
     gap = (
         F.when((F.col("schools") == 0) & (F.col("population") > 0), F.lit("no_school"))
         .when(F.col("population_per_school") > F.col("threshold"), F.lit("above_percentile"))
     )
-    rated = per_school.join(thresholds, "level", "left").select("*", gap.alias("gap"))
+    rated = per_school.select("*", threshold.alias("threshold")).select("*", gap.alias("gap"))
     return rated.where(F.col("gap").isNotNull()).select(
         "province", "department", "level", "population", "schools", "population_per_school", "threshold", "gap")
 
@@ -90,16 +90,16 @@ def box_summary(df: DataFrame, group: str, value: str, whisker: float = 1.5) ->
     outliers are the values beyond them, ascending, repeats kept.  Each
     group's values are one department count per row, so the exact
     percentile's per-group buffer is bounded by the departments of a province.
+    The quartiles are a window over the group, so the input is computed once
+    and the final aggregation reuses the window's partitioning.
     """
-    quartiles = df.groupBy(group).agg(
-        F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
-    quartiles = quartiles.select(
-        group, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q2"), F.col("_q")[2].alias("q3"))
-    fenced = quartiles.select(
+    in_group = Window.partitionBy(group)
+    quartiles = F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).over(in_group)
+    rows = df.select(group, value, quartiles.alias("_q")).select(
+        group, value, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q2"), F.col("_q")[2].alias("q3"))
+    joined = rows.select(
         "*", (F.col("q1") - F.lit(whisker) * (F.col("q3") - F.col("q1"))).alias("_lo"),
         (F.col("q3") + F.lit(whisker) * (F.col("q3") - F.col("q1"))).alias("_hi"))
-    joined = df.select(group, value).join(
-        fenced, df[group].eqNullSafe(fenced[group])).drop(fenced[group])
     inside = (F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi"))
     return joined.groupBy(group).agg(
         F.first("q1").alias("q1"), F.first("q2").alias("q2"), F.first("q3").alias("q3"),
