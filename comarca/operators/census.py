@@ -69,7 +69,8 @@ def label_census_rows(cells: DataFrame, settings: Settings = DEFAULTS) -> DataFr
                    F.col("marker_before")).alias("marker_row"),
         F.coalesce(F.lag("is_marker").over(in_slice), F.col("marker_just_before"), F.lit(False))
         .alias("after_marker"),
-    )
+        "slice",
+    ).repartition("source_file", "slice")  # one shuffle that the block aggregation and the rows both read
     # Inside a block: the marker, then exactly one skipped header row, then
     # details up to the first Total.  One aggregation per block finds the
     # marker's text and the first Total, and is joined back by block.
