@@ -154,6 +154,12 @@ def census_block_summary(cells: DataFrame, settings: Settings = DEFAULTS, strict
         ],
         F.sum(F.when(detail, F.col("people")).otherwise(F.lit(0))).cast("long").alias("summed_total"),
         F.max("printed_total").alias("printed_total"),
+        # Layout checks that do not depend on the parsed columns, so they hold
+        # even when a reader needs none of the populations.
+        F.min(F.when(detail & (_whole("c1", "int").isNull() | _whole("c2", "long").isNull()),
+                     F.col("row_index"))).alias("first_bad_row"),
+        F.max("total_row").alias("total_row"),
+        F.max(_whole("printed_total_text", "long").isNotNull()).alias("total_is_number"),
     )
 
 
@@ -164,8 +170,19 @@ def census_populations(cells: DataFrame, settings: Settings = DEFAULTS) -> DataF
     rows still give a row, with zero bands.
     """
     blocks = census_block_summary(cells, settings)
+    # Every reader needs the code, so a malformed block stops any job that
+    # reads departments, not only those that read the populations.
+    marker = (F.col("source_file"), F.lit(" row "), F.col("marker_row").cast("string"))
+    code = (
+        F.when(F.col("first_bad_row").isNotNull(),
+               _fail("census count is not a whole number in ", F.col("source_file"), F.lit(" row "),
+                     F.col("first_bad_row").cast("string")))
+        .when(F.col("total_row").isNull(), _fail("census block has no Total row: ", *marker))
+        .when(~F.col("total_is_number"), _fail("census total is not a whole number in block at ", *marker))
+        .otherwise(F.col("department_id"))
+    )
     return blocks.select(
-        recode("department_id", settings.census_recode).alias("department_id"), "department",
+        recode(code, settings.census_recode).alias("department_id"), "department",
         *[name for name, _, _ in AGE_BANDS], F.col("printed_total").alias("pop_total"),
     )
 

@@ -192,3 +192,14 @@ def test_school_level_gaps(spark):
                  for r in datasets.school_level_gaps(per_school, 0.5).collect())
     # Primary median of 10, 20, 30 is 20: only c lies above; d has children and no school; e has neither.
     assert got == [("c", "Primaria", "above_percentile", 20.0), ("d", "Primaria", "no_school", 20.0)]
+
+
+@pytest.mark.parametrize("rows,where", [
+    ([("AREA # 02007", "Alfa"), ("Edad", "Casos"), ("3", "1o"), ("Total", "1")], "s.xlsx row 15"),
+    ([("AREA # 02007", "Alfa"), ("Edad", "Casos"), ("3", "10")], "s.xlsx row 13"),
+    ([("AREA # 02007", "Alfa"), ("Edad", "Casos"), ("3", "10"), ("Total", "diez")], "s.xlsx row 13"),
+])
+def test_malformed_block_stops_readers_of_codes_only(spark, rows, where):
+    cells = _sheet(spark, rows)
+    with pytest.raises(Exception, match=where):
+        census.census_populations(cells).select("department_id").collect()
