@@ -77,15 +77,19 @@ def first_province_by_department(raw_employment: DataFrame, settings: Settings =
     """Each repaired department code with the province of its first record in storage order.
 
     Reads every year.  "First" is the smallest (file, row position) of the
-    Parquet scan, which is stable across runs and retries.  Partial
-    aggregation keeps one candidate per code and task before the shuffle, so
-    a department holding a large share of the records costs no more than any
-    other.  The capital's ``CABA`` becomes ``Buenos Aires``.
+    Parquet scan, which is stable across runs and retries.  The records are
+    first reduced by a hash aggregation to the earliest row per (code,
+    province name, file), which collapses each scan task to a few rows per
+    code, so only that small table meets the ordered ``min_by`` over
+    (file, row).  A department holding a large share of the records costs no
+    more than any other.  The capital's ``CABA`` becomes ``Buenos Aires``.
     """
-    position = F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
-    firsts = raw_employment.groupBy(
-        employment_department_code("in_departamentos", settings).alias("department_id")
-    ).agg(F.min_by("provincia", position).alias("province"))
+    per_file = raw_employment.groupBy(
+        employment_department_code("in_departamentos", settings).alias("department_id"),
+        F.col("provincia"), F.col("_metadata.file_path").alias("file_path"),
+    ).agg(F.min("_metadata.row_index").alias("row_index"))
+    firsts = per_file.groupBy("department_id").agg(
+        F.min_by("provincia", F.struct("file_path", "row_index")).alias("province"))
     return firsts.select("department_id", recode("province", settings.province_recode).alias("province"))
 
 

@@ -203,3 +203,24 @@ def test_malformed_block_stops_readers_of_codes_only(spark, rows, where):
     cells = _sheet(spark, rows)
     with pytest.raises(Exception, match=where):
         census.census_populations(cells).select("department_id").collect()
+
+
+def test_province_of_first_record_across_files(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    # Made-up records: the same department code carries different province names in two files.
+    files = {
+        "employment_records_a.parquet": [("6028", "Sur"), ("2007", "CABA"), ("2007", "Norte")],
+        "employment_records_b.parquet": [("2007", "Este"), ("6028", "Oeste"), ("94021", "Tierra")],
+    }
+    for name, rows in files.items():
+        pq.write_table(pa.table({"in_departamentos": [c for c, _ in rows], "provincia": [p for _, p in rows]}),
+                       tmp_path / name)
+    want = {}
+    for name in sorted(files):
+        for code, province in files[name]:
+            want.setdefault(code.zfill(5), "Buenos Aires" if province == "CABA" else province)
+    got = {r["department_id"]: r["province"]
+           for r in normalise.first_province_by_department(spark.read.parquet(str(tmp_path))).collect()}
+    assert got == want == {"06028": "Sur", "02007": "Buenos Aires", "94021": "Tierra"}
