@@ -13,6 +13,9 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+# Names the temporary folder of a local session that has no shared folder of its own.
+LOCAL_ROOT = "comarca.local.root"
+
 # Settings that matter at scale: adaptive execution re-plans joins and
 # partition counts from real shuffle sizes, and splits skewed join partitions.
 SCALE_CONF = {
@@ -43,17 +46,14 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables and stream progress.
 
     Reads ``spark.checkpoint.dir``; a local session without it gets a new
-    temporary folder, set once for the session.
+    temporary folder, remembered in the session under ``LOCAL_ROOT``.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(LOCAL_ROOT, None)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="comarca-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.conf.set(LOCAL_ROOT, root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
