@@ -43,14 +43,17 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     ``whole`` is false where the content is shorter than its declared length:
     the file ends too early, or the content itself has a line that begins a record.
     """
+    line = F.col("value").cast("binary")
+    first = F.startswith("value", F.lit(START))  # the others' beginning was part of the separator
     parts = spark.read.option("lineSep", END + START).text(path).select(
-        F.regexp_replace("value", rf"\A{START}", "").cast("binary").alias("record")
+        F.when(first, F.substring(line, F.lit(len(START) + 1), F.octet_length(line))).otherwise(line).alias("record")
+    )
+    head = F.substring_index(F.col("record").cast("string"), END, 1)
+    rows = parts.select(head.alias("headers"), "record").where("headers != ''")
+    rows = rows.select(
+        "headers",
+        F.substring("record", F.octet_length("headers") + len(END) + 1, F.octet_length("record")).alias("rest"),
     )
-    size = F.octet_length(F.substring_index(F.col("record").cast("string"), END, 1))
-    rows = parts.select(
-        F.substring_index(F.col("record").cast("string"), END, 1).alias("headers"),
-        F.substring(F.col("record"), size + 5, F.octet_length("record")).alias("rest"),
-    ).where("headers != ''")
     declared = F.coalesce(header("Content-Length").try_cast("int"), F.octet_length("rest"))
     return rows.select(
         "headers", F.substring(F.col("rest"), F.lit(1), declared).alias("block"), (F.octet_length("rest") >= declared).alias("whole")
