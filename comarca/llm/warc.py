@@ -60,10 +60,11 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_warc(records: DataFrame, path: str, *, compressed: bool = True) -> None:
+def write_warc(records: DataFrame, path: str, *, compressed: bool = True, level: str = "BEST_SPEED") -> None:
     """Write records (``headers``, ``block``) as WARC files into a new folder."""
     line = F.concat(F.lit(START), "headers", F.lit(END), F.col("block").cast("string"))
-    records.select(line).write.option("lineSep", END).text(path, compression="gzip" if compressed else "none")
+    writer = records.select(line).write.option("lineSep", END).option("zlib.compress.level", level)
+    writer.text(path, compression="gzip" if compressed else "none")
 
 
 def record_headers(**fields: Column | str) -> Column:
