@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 import regex
 from pyspark.sql import DataFrame
 
@@ -54,26 +56,26 @@ class BytePairCoder:
         self.longest = max(map(len, self.rank_of), default=1)
         self._pieces = regex.compile(pattern).findall
         self._halves: dict[int, tuple[int, int] | None] = {}
-        self._known: dict[str, tuple[int, ...]] = {}
-        self._older: dict[str, tuple[int, ...]] = {}
+        self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         self._pairs: dict[int, bool] = {}
-        self._stems: dict[bytes, list[int]] = {}
+        self._stems: dict[bytes, array] = {}
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> array:
         """Token ids of a text, each piece of the split pattern on its own."""
-        ids: list[int] = []
+        ids = bytearray()
         known = self._known
         for piece in self._pieces(text):
             found = known.get(piece)
             if found is None:
-                found = self._older.get(piece) or tuple(self.encode_piece(piece.encode()))
+                found = self._older.get(piece) or array("i", self.encode_piece(piece.encode())).tobytes()
                 if len(piece) < 100:
                     if len(known) >= REMEMBERED:
                         self._older, self._known = known, {}
                         known = self._known
                     known[piece] = found
             ids += found
-        return ids
+        return array("i", bytes(ids))
 
     def decode(self, ids: Iterable[int]) -> bytes:
         """The bytes that token ids stand for."""
@@ -89,8 +91,8 @@ class BytePairCoder:
         if last is None:
             if len(self._stems) >= REMEMBERED:
                 self._stems.clear()
-            last = self._stems[stem] = self.extend(stem, [])
-        return self.tokens(self.extend(piece, last[:]))
+            last = self._stems[stem] = array("i", self.extend(stem, []))
+        return self.tokens(self.extend(piece, last.tolist()))
 
     def extend(self, piece: bytes, last: list[int]) -> list[int]:
         """Complete ``last``, the last token of each prefix of ``piece``, from where it ends."""
@@ -183,9 +185,10 @@ def encode_texts(
     *,
     text: str = "text",
     pattern: str = SPLIT_PATTERN,
+    decoded: bool = False,
     drop: Sequence[str] = (),
 ) -> DataFrame:
-    """Every row with ``token_ids`` (array of int) and ``decoded`` (the bytes those ids stand for).
+    """Every row with ``token_ids`` (array of int) and, if asked for, ``decoded``: the bytes they stand for.
 
     Whole texts are encoded; NULL counts as empty and gives no ids. Columns of
     the same names are replaced, all others but those in ``drop`` stay, and
@@ -195,10 +198,12 @@ def encode_texts(
     def prepare():
         coder = _coder(rank_lines, pattern)
 
-        def encoded(texts: list[str | None]) -> tuple[list[list[int]], list[bytes]]:
+        def encoded(texts: list[str | None]) -> list[list]:
             ids = [coder.encode(text or "") for text in texts]
-            return ids, [coder.decode(each) for each in ids]
+            back = [[coder.decode(each) for each in ids]] if decoded else []
+            return [[np.asarray(each, np.int32) for each in ids], *back]
 
         return encoded
 
-    return add_columns(documents, text, "token_ids array<int>, decoded binary", prepare, drop=drop)
+    new = "token_ids array<int>" + ", decoded binary" * decoded
+    return add_columns(documents, text, new, prepare, drop=drop)

@@ -30,7 +30,7 @@ ROW = 64
 #: Size of the feature table.
 FEATURES = 1 << 16
 #: Characters of short texts that are scored together.
-TOGETHER = 1 << 20
+TOGETHER = 1 << 18
 
 
 @cache

@@ -36,7 +36,8 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str, rank_file: str | None = None) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of what they decode to."""
     ranks = byte_pairs.read_ranks(rank_file or byte_pairs.default_rank_file())
-    rows = byte_pairs.encode_texts(table(spark, folder, "documents").select("doc_id", "text"), ranks, drop=["text"])
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    rows = byte_pairs.encode_texts(documents, ranks, decoded=True, drop=["text"])
     return rows.select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),

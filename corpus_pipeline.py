@@ -38,7 +38,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document's token ids."""
     ranks = byte_pairs.read_ranks(byte_pairs.default_rank_file())
-    return byte_pairs.encode_texts(docs, ranks, drop=["text"]).drop("decoded")
+    return byte_pairs.encode_texts(docs, ranks, drop=["text"])
 
 
 STAGES = [
