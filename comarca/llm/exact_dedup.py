@@ -72,7 +72,7 @@ def drop_copies(documents: DataFrame, *, key: str = "doc_id", text: str = "text"
     Same rules as :func:`find_copies`; among rows that repeat the key, one whose
     other columns sort last stays. Each task first drops the copies it holds.
     """
-    others = [F.col(f"`{c}`").desc() for c in documents.columns if c not in (key, text)]
-    same = folded(F.col(f"`{text}`"))
-    order = Window.partitionBy(content_hash(same), same).orderBy(F.col(f"`{key}`").desc(), *others)
-    return documents.withColumn("_place", F.row_number().over(order)).where("_place = 1").drop("_place")
+    rows = documents.select(F.struct("*").alias("row"))
+    same = folded(F.col(f"row.`{text}`"))
+    order = Window.partitionBy(content_hash(same), same).orderBy(F.col(f"row.`{key}`").desc(), F.col("row").desc())
+    return rows.withColumn("place", F.row_number().over(order)).where("place = 1").select("row.*")

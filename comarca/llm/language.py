@@ -137,6 +137,8 @@ class LanguageModel:
 
     def identify(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """(language, score) of each text; the score is its words' mean probability."""
+        if not self.languages:
+            return [(UNDETERMINED, 0.0)] * len(texts)
         found: list[tuple[str, float]] = []
         start = size = 0
         for at, text in enumerate(texts, 1):
@@ -177,8 +179,8 @@ def fit(texts: list[str], labels: list[str], seed: int = 7) -> LanguageModel:
     transitions learn changes of language as well as their rarity.
     """
     languages = tuple(sorted(set(labels)))
-    if not languages:
-        raise ValueError("no labelled text to learn from")
+    if not languages:  # nothing learned: every text stays undetermined
+        return LanguageModel((), np.zeros((FEATURES, 0), np.float32), np.zeros((0, 0)))
     words = Words(texts)
     known = np.array([languages.index(label) for label in labels])[words.text]
     size = len(languages)
