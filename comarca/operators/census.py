@@ -114,7 +114,7 @@ def _parsed(labelled: DataFrame, strict: bool) -> DataFrame:
     detail = F.col("kind") == "detail"
     where = (F.col("source_file"), F.lit(" row "), F.col("row_index").cast("string"))
     marker = (F.col("source_file"), F.lit(" row "), F.col("marker_row").cast("string"))
-    age, people = _whole("c1", "int"), _whole("c2", "long")
+    age, people = _whole("c1", "long"), _whole("c2", "long")
     printed = _whole("printed_total_text", "long")
     in_block = F.col("marker_row").isNotNull()
     if strict:
@@ -156,7 +156,7 @@ def census_block_summary(cells: DataFrame, settings: Settings = DEFAULTS, strict
         F.max("printed_total").alias("printed_total"),
         # Layout checks that do not depend on the parsed columns, so they hold
         # even when a reader needs none of the populations.
-        F.min(F.when(detail & (_whole("c1", "int").isNull() | _whole("c2", "long").isNull()),
+        F.min(F.when(detail & (_whole("c1", "long").isNull() | _whole("c2", "long").isNull()),
                      F.col("row_index"))).alias("first_bad_row"),
         F.max("total_row").alias("total_row"),
         F.max(_whole("printed_total_text", "long").isNotNull()).alias("total_is_number"),
@@ -187,11 +187,19 @@ def census_populations(cells: DataFrame, settings: Settings = DEFAULTS) -> DataF
     )
 
 
+def sheet_fingerprints(cells: DataFrame) -> DataFrame:
+    """One row per sheet with a fingerprint that changes when any of its cells does."""
+    row = F.xxhash64(*[c for c in cells.columns if c != "source_file"]).cast("decimal(38,0)")
+    return cells.groupBy("source_file").agg(
+        F.concat_ws(":", F.count(F.lit(1)), F.sum(row)).alias("fingerprint"))
+
+
 def census_block_errors(cells: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Rows that break the block layout: ``bad_number`` details and ``no_total`` markers."""
+    """Rows that break the block layout: ``bad_number`` details and Totals, and ``no_total`` markers."""
     labelled = label_census_rows(cells, settings)
     problem = (
-        F.when((F.col("kind") == "detail") & ~(is_whole_number("c1") & is_whole_number("c2")), "bad_number")
+        F.when((F.col("kind") == "detail") & (_whole("c1", "long").isNull() | _whole("c2", "long").isNull()), "bad_number")
+        .when((F.col("kind") == "total") & _whole("c2", "long").isNull(), "bad_number")
         .when((F.col("kind") == "marker") & F.col("total_row").isNull(), "no_total")
     )
     return (

@@ -22,9 +22,9 @@ def code_error_rates(register: DataFrame, records: DataFrame, departments: DataF
                      settings: Settings = DEFAULTS) -> DataFrame:
     """Share of school and employment rows whose department code is missing or unknown.
 
-    Four rows: (schools | employment) x (before | after) the code repair.
-    Each source is scanned once; its two codes are unpivoted before the join
-    to the valid codes.
+    Four rows, also for an empty source: (schools | employment) x (before |
+    after) the code repair.  Each source is scanned once and counted per pair
+    of codes; only the counts meet the valid codes.
     """
     schools = register.select(
         F.lit("schools").alias("source"),
@@ -34,14 +34,19 @@ def code_error_rates(register: DataFrame, records: DataFrame, departments: DataF
         F.lit("employment").alias("source"),
         zero_pad("in_departamentos", 5).alias("before"),
         employment_department_code("in_departamentos", settings).alias("after"))
-    coded = schools.unionByName(employment).unpivot("source", ["before", "after"], "stage", "code")
+    pairs = schools.unionByName(employment).groupBy("source", "before", "after").agg(F.count(F.lit(1)).alias("n"))
+    coded = pairs.unpivot(["source", "n"], ["before", "after"], "stage", "code")
     valid = departments.select(F.col("department_id").alias("code")).distinct().withColumn("_valid", F.lit(True))
-    checked = coded.join(valid, "code", "left")
-    counts = checked.groupBy("source", "stage").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("code").isNull()).alias("missing"),
-        F.count_if(F.col("code").isNotNull() & F.col("_valid").isNull()).alias("unknown"),
+    counted = coded.groupBy("source", "stage", "code").agg(F.sum("n").alias("n")).join(valid, "code", "left")
+    found = counted.groupBy("source", "stage").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("code").isNull(), F.col("n"))).alias("missing"),
+        F.sum(F.when(F.col("code").isNotNull() & F.col("_valid").isNull(), F.col("n"))).alias("unknown"),
     )
+    wanted = register.sparkSession.createDataFrame(
+        [(source, stage) for source in ("schools", "employment") for stage in ("before", "after")],
+        "source string, stage string")
+    counts = wanted.join(found, ["source", "stage"], "left").na.fill(0, ["rows", "missing", "unknown"])
     return counts.select(
         "source", "stage", "rows", "missing", "unknown",
         F.try_divide(F.col("missing").cast("double"), F.col("rows").cast("double")).alias("missing_rate"),
@@ -75,19 +80,16 @@ def key_violations(departments: DataFrame, schools: DataFrame, activities: DataF
 def unknown_school_departments(register: DataFrame, departments: DataFrame,
                                settings: Settings = DEFAULTS) -> DataFrame:
     """Registered schools per department code that no census department has (NULL included)."""
-    coded = register.select(
-        school_department_code("codigo_localidad", settings).alias("department_id"), "codigo_localidad")
-    valid = departments.select("department_id").distinct()
-    unknown = coded.join(valid, "department_id", "left_anti")
-    return unknown.groupBy("department_id").agg(
+    counted = register.groupBy(school_department_code("codigo_localidad", settings).alias("department_id")).agg(
         F.count(F.lit(1)).alias("schools"), F.min("codigo_localidad").alias("sample_locality"))
+    return counted.join(departments.select("department_id").distinct(), "department_id", "left_anti")
 
 
 def uncatalogued_activities(employment: DataFrame, activities: DataFrame) -> DataFrame:
     """Activity codes of the employment table missing from the catalogue, with rows and employees."""
-    missing = employment.join(activities.select("activity_code").distinct(), "activity_code", "left_anti")
-    return missing.groupBy("activity_code").agg(
+    counted = employment.groupBy("activity_code").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("employees").alias("employees"))
+    return counted.join(activities.select("activity_code").distinct(), "activity_code", "left_anti")
 
 
 def register_duplicate_rows(register: DataFrame) -> DataFrame:

@@ -56,45 +56,44 @@ def rank_by_counts(df: DataFrame, partition: list[str], value: str, name: str =
     return _null_safe_join(df, ranks, [*partition, value])
 
 
-def rank_and_position(df: DataFrame, partition: str, value: str, tie_keys: list[str],
-                      rank_name: str = "rank", position_name: str = "position",
-                      salt_buckets: int = 64) -> DataFrame:
-    """``rank()`` of ``value`` descending within ``partition``, and positions 1..n over all rows.
-
-    Positions follow ``partition`` ascending, ``value`` descending, then
-    ``tie_keys`` ascending (NULLs last throughout); rows equal on all of them
-    are numbered in arbitrary order.  Nothing here gathers fact rows of a key
-    in one task:
-
-    * rows are counted per (partition, value, tie keys, bucket), where the
-      bucket is a hash of the whole row, so a hot key is split ``salt_buckets``
-      ways and identical rows still get distinct numbers;
-    * ranks and offsets come from windows over that counts table, partitioned
-      by ``partition``, plus one window over per-partition totals;
-    * rows are numbered within their (key, bucket) and shifted by the offset.
+def expand_copies(df: DataFrame, copies: str, number: str, chunk: int = 65_536) -> DataFrame:
+    """Each row as often as its ``copies`` says, numbered from 0.
+
+    Long runs are cut into chunks that are spread over tasks before they are
+    written out, so a single count of any size is no single task.
+    """
+    chunks = df.withColumn("_from", F.explode(F.sequence(F.lit(0), F.col(copies) - 1, F.lit(chunk))))
+    run = F.sequence("_from", F.least(F.col("_from") + (chunk - 1), F.col(copies) - 1))
+    # a fixed number of partitions: adaptive execution would join the few, small chunks into one task
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return chunks.repartition(tasks, *[F.col(c) for c in chunks.columns]).withColumn(number, F.explode(run)).drop("_from")
+
+
+def rank_counted(counted: DataFrame, partition: str, value: str, tie_keys: list[str], copies: str,
+                 rank_name: str = "rank", position_name: str = "position") -> DataFrame:
+    """Rank and number the rows that a table of counts stands for.
+
+    Each input row stands for ``copies`` equal rows.  ``rank`` is that of
+    ``value`` descending within ``partition``; positions 1..n follow
+    ``partition`` ascending, ``value`` descending, then ``tie_keys`` ascending
+    (NULLs last throughout).  Ranks and positions are running sums over the
+    counts; the rows themselves are only written out at the end.
     """
-    keys = [partition, value, *tie_keys, "_bucket"]
-    salted = df.withColumn("_bucket", F.pmod(F.xxhash64(*df.columns), F.lit(salt_buckets)))
-    counts = salted.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    totals = counts.groupBy(partition).agg(F.sum("_n").alias("_total"))
-    partition_offsets = totals.select(partition, F.coalesce(F.sum("_total").over(
-        Window.orderBy(F.asc_nulls_last(partition)).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("_base"))
+    totals = counted.groupBy(partition).agg(F.sum(copies).alias("_total"))
+    before = (Window.unboundedPreceding, -1)
+    starts = totals.select(partition, F.coalesce(F.sum("_total").over(
+        Window.orderBy(F.asc_nulls_last(partition)).rowsBetween(*before)), F.lit(0)).alias("_start"))
     by_value = Window.partitionBy(partition).orderBy(F.desc_nulls_last(value))
-    in_partition = Window.partitionBy(partition).orderBy(
-        F.desc_nulls_last(value), *[F.asc_nulls_last(k) for k in tie_keys], F.col("_bucket"))
-    ranked = counts.select(
-        *keys,
-        (F.sum("_n").over(by_value.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-         - F.sum("_n").over(Window.partitionBy(partition, value)) + 1).cast("long").alias(rank_name),
-        F.coalesce(F.sum("_n").over(in_partition.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("_within"),
+    by_row = by_value.orderBy(F.desc_nulls_last(value), *[F.asc_nulls_last(k) for k in tie_keys])
+    ranked = counted.select(
+        "*",
+        (F.sum(copies).over(by_value.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+         - F.sum(copies).over(Window.partitionBy(partition, value)) + 1).cast("long").alias(rank_name),
+        F.coalesce(F.sum(copies).over(by_row.rowsBetween(*before)), F.lit(0)).alias("_within"),
     )
-    offsets = _null_safe_join(ranked, partition_offsets, [partition])
-    numbered = _null_safe_join(salted, offsets, keys)
-    tie = Window.partitionBy(*keys).orderBy(*[F.col(c) for c in df.columns])
-    position = F.col("_base") + F.col("_within") + F.row_number().over(tie)
-    return numbered.select(*df.columns, rank_name, position.cast("int").alias(position_name))
+    rows = expand_copies(_null_safe_join(ranked, starts, [partition]), copies, "_copy")
+    position = F.col("_start") + F.col("_within") + F.col("_copy") + 1
+    return rows.withColumn(position_name, position.cast("int")).drop("_start", "_within", "_copy", copies)
 
 
 def keep_ties_at_max(df: DataFrame, partition: list[str], value: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULTS, Settings
 from ..functions.codes import code_prefix, zero_pad
-from .relational import keep_ties_at_max, rank_and_position, rank_by_counts, with_position
+from .relational import keep_ties_at_max, rank_counted, with_position
 
 LEVEL_COUNTS = (("kindergartens", "Jardin"), ("primaries", "Primaria"), ("secondaries", "Secundaria"))
 
@@ -162,10 +162,13 @@ def leading_activity(departments: DataFrame, employment: DataFrame) -> DataFrame
     then cut to its 3-digit prefix; ties are all kept and identical rows stay.
     """
     known = departments.where(F.col("province").isNotNull())
-    above = departments_above_province_mean(known, employment).select("department_id")
-    activities = department_activity_employment(known, employment).join(above, "department_id")
-    winners = keep_ties_at_max(activities, ["department_id"], "employees")
-    return winners.select(
+    above = departments_above_province_mean(known, employment).select("department_id", "province")
+    per_activity = employment.groupBy("department_id", "activity_code").agg(F.sum("employees").alias("employees"))
+    winners = keep_ties_at_max(
+        per_activity.join(above, "department_id", "left_semi"), ["department_id"], "employees")
+    # every department row of a winning code and province gets the activities, repeated rows included
+    rows = known.join(above, ["department_id", "province"], "left_semi").join(winners, "department_id")
+    return rows.select(
         "province", "department", activity_prefix("activity_code").alias("activity_prefix"), "employees")
 
 
@@ -174,12 +177,15 @@ def exporter_ranking(departments: DataFrame, employment: DataFrame, min_exporter
     """Rank employment fact rows with more than ``min_exporters`` exporting firms within their province.
 
     One row per joined fact row, not per department.  Ranks leave gaps after
-    ties; a NULL province is its own partition.  Ranks and positions are
-    derived from counts, so a province holding most rows is no single task.
+    ties; a NULL province is its own partition.  Facts are counted per
+    department code and number of exporters first; only these counts are
+    joined, ranked and shuffled, and each is written out as its rows at the end.
     """
-    facts = employment.where(F.col("exporters") > F.lit(min_exporters)).select("department_id", "exporters")
-    joined = facts.join(departments.select("department_id", "province", "department"), "department_id")
-    rows = joined.select("province", "department", "exporters")
-    if not numbered:
-        return rank_by_counts(rows, ["province"], "exporters", "province_rank")
-    return rank_and_position(rows, "province", "exporters", ["department"], "province_rank", "position")
+    counts = employment.where(F.col("exporters") > F.lit(min_exporters)).groupBy("department_id", "exporters").agg(
+        F.count(F.lit(1)).alias("_rows"))
+    counted = (
+        counts.join(departments.select("department_id", "province", "department"), "department_id")
+        .groupBy("province", "department", "exporters").agg(F.sum("_rows").alias("_rows"))
+    )
+    ranked = rank_counted(counted, "province", "exporters", ["department"], "_rows", "province_rank")
+    return ranked if numbered else ranked.drop("position")

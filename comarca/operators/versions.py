@@ -9,10 +9,13 @@ memory.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.files import read_if_there
+
 
 def _never() -> F.Column:
     """Orders below every real timestamp, so a missing timestamp loses to any value."""
@@ -38,22 +41,20 @@ def merge_latest(current: DataFrame, incoming: DataFrame, keys: list[str], stamp
 def upsert_versioned(spark, path: str, incoming: DataFrame, keys: list[str], stamp: str) -> DataFrame:
     """Merge ``incoming`` into the keyed table at ``path`` and return the new current version.
 
-    The table keeps every version as a ``version=<n>`` partition: the new
-    version is the previous one merged with ``incoming`` (newer stamp wins),
-    appended as ``n + 1``.  Readers of an older version are never disturbed,
-    and a failed merge leaves the previous version current.
+    Every version has a folder of its own and becomes current only when its
+    write has finished and it is entered in the list of versions.  Readers of an
+    older version are never disturbed, and a merge that stops half-way leaves
+    the previous version current.
     """
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException:
-        stored = None
-    latest = None
-    if stored is not None and "version" in stored.columns:
-        latest = stored.agg(F.max("version")).first()[0]
+    versions = read_if_there(spark, f"{path}/versions", "version long, name string")
+    latest = versions.orderBy(F.desc("version")).first() if versions is not None else None
     if latest is None:
         merged = latest_per_key(incoming, keys, stamp)
     else:
-        merged = merge_latest(stored.where(F.col("version") == latest).drop("version"), incoming, keys, stamp)
-    version = (latest or 0) + 1
-    merged.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(path)
-    return spark.read.parquet(path).where(F.col("version") == version).drop("version")
+        merged = merge_latest(spark.read.parquet(f"{path}/{latest.name}"), incoming, keys, stamp)
+    number = latest.version + 1 if latest else 1
+    name = f"version-{number}-{uuid.uuid4().hex[:8]}"
+    merged.write.parquet(f"{path}/{name}")
+    spark.createDataFrame([(number, name)], "version long, name string").coalesce(1).write.mode("append").parquet(
+        f"{path}/versions")
+    return spark.read.parquet(f"{path}/{name}")

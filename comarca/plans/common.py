@@ -7,6 +7,6 @@ from pyspark.sql import SparkSession
 from ..session import job_folder
 
 
-def output_path(spark: SparkSession, name: str, folder: str, output: str | None = None) -> str:
-    """Where a job writes: the caller's path, or a stable folder for this job and input."""
-    return output or job_folder(spark, name, folder)
+def output_path(spark: SparkSession, name: str, folder: str, output: str | None = None, *parameters) -> str:
+    """Where a job writes: the caller's path, or a stable folder for this job, input and parameters."""
+    return output or job_folder(spark, name, folder, *map(repr, parameters))

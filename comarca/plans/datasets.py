@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..config import DEFAULTS, Settings
-from ..operators import datasets, reports, summaries
+from ..operators import datasets, reports, summaries, territory
 from ..tables import RegionalTables
 
 
@@ -168,3 +168,14 @@ def sector_concentration_by_province(spark: SparkSession, folder: str, settings:
     """Herfindahl index of report-year employment over catalogued sectors, per province."""
     t = _t(spark, folder, settings)
     return summaries.sector_concentration(t.departments, t.employment, t.activities)
+
+
+def employment_shift_share(spark: SparkSession, folder: str, year: int = 2022, base_year: int = 2021,
+                           settings: Settings = DEFAULTS) -> DataFrame:
+    """Each department's change in employees, split into national growth, sector mix and a local rest."""
+    return territory.employment_shift_share(_t(spark, folder, settings).employment_records, year, base_year, settings)
+
+
+def territorial_concentration(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How unevenly population, employees and schools are spread over departments."""
+    return territory.territorial_concentration(_rates(_t(spark, folder, settings)))

@@ -1,38 +1,24 @@
-"""DuckDB statements of the chart datasets and summaries, for testing the Spark jobs."""
+"""DuckDB statements of the chart datasets and summaries, for testing the Spark jobs.
+
+Statements that read ``supply`` build on the school-supply report's result.
+"""
 
 from __future__ import annotations
 
 from .base_sql import (
     ALL_TABLES_SQL, DEPARTMENTS_SQL, EMPLOYMENT_CODE_SQL, EMPLOYMENT_SQL, SCHOOL_CODE_SQL, SCHOOLS_SQL, flag_sql,
 )
-from .reports_sql import SCHOOL_SUPPLY_SQL
 
 _DE = f"WITH {DEPARTMENTS_SQL},{EMPLOYMENT_SQL}"
 _ALL = f"WITH {ALL_TABLES_SQL}"
 
 
-def _over_supply(select: str) -> str:
-    """A statement over the school-supply report as ``supply``."""
-    return f"WITH supply AS ({SCHOOL_SUPPLY_SQL})\n{select}"
-
-
-EMPLOYMENT_BY_PROVINCE_SQL = f"""{_DE},
-r AS (
-  SELECT d.province, sum(p.employees)::BIGINT AS employees
-  FROM employment p LEFT JOIN departments d ON p.department_id = d.department_id
-  GROUP BY d.province
-)
-SELECT province, employees,
-       CASE WHEN employees IS NULL THEN NULL ELSE printf('%.1f M', employees / 1000000.0) END AS label,
-       row_number() OVER (ORDER BY employees DESC NULLS LAST, province NULLS LAST)::INTEGER AS position
-FROM r"""
-
-POPULATION_VS_SCHOOLS_SQL = _over_supply("""
+POPULATION_VS_SCHOOLS_SQL = """
 SELECT province, department, 'Jardin' AS level, pop_kindergarten AS population, kindergartens AS schools FROM supply
 UNION ALL
 SELECT province, department, 'Primaria', pop_primary, primaries FROM supply
 UNION ALL
-SELECT province, department, 'Secundaria', pop_secondary, secondaries FROM supply""")
+SELECT province, department, 'Secundaria', pop_secondary, secondaries FROM supply"""
 
 POPULATION_PER_SCHOOL_SQL = f"""WITH points AS ({POPULATION_VS_SCHOOLS_SQL})
 SELECT *, CASE WHEN schools = 0 THEN NULL ELSE population::DOUBLE / schools END AS population_per_school
@@ -52,15 +38,15 @@ rated AS (
 SELECT province, department, level, population, schools, population_per_school, threshold, gap
 FROM rated WHERE gap IS NOT NULL"""
 
-SCHOOL_MEDIANS_SQL = _over_supply("""
+SCHOOL_MEDIANS_SQL = """
 , m AS (
   SELECT province, median(kindergartens + primaries + secondaries)::DOUBLE AS median FROM supply GROUP BY province
 )
 SELECT province, median,
        row_number() OVER (ORDER BY median NULLS LAST, province NULLS LAST)::INTEGER AS position
-FROM m""")
+FROM m"""
 
-SCHOOL_BOX_SUMMARY_SQL = _over_supply("""
+SCHOOL_BOX_SUMMARY_SQL = """
 , c AS (SELECT province, kindergartens + primaries + secondaries AS n FROM supply),
 q AS (
   SELECT province, quantile_cont(n, 0.25) AS q1, quantile_cont(n, 0.5) AS q2, quantile_cont(n, 0.75) AS q3
@@ -74,7 +60,7 @@ SELECT q.province, q.q1::DOUBLE AS q1, q.q2::DOUBLE AS q2, q.q3::DOUBLE AS q3,
        coalesce(list_sort(list(c.n::BIGINT) FILTER (
          WHERE c.n NOT BETWEEN q.q1 - 1.5 * (q.q3 - q.q1) AND q.q3 + 1.5 * (q.q3 - q.q1))), []) AS outliers
 FROM q JOIN c ON c.province IS NOT DISTINCT FROM q.province
-GROUP BY q.province, q.q1, q.q2, q.q3""")
+GROUP BY q.province, q.q1, q.q2, q.q3"""
 
 PER_CAPITA_RATES_SQL = f"""{_ALL},
 e AS (SELECT department_id, sum(employees)::BIGINT AS employees FROM employment GROUP BY department_id),

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +20,7 @@ from pyspark.sql import types as T
 from ..config import DEFAULTS, Settings
 from ..operators import census, datasets, normalise, reports, spatial, topology
 from ..functions.codes import code_prefix
+from ..sources.files import read_if_there
 from ..sources.sinks import write_report, write_table
 from ..session import job_folder
 from ..tables import RegionalTables
@@ -40,10 +40,8 @@ class Run:
         self.spark = spark
         self.root = root.rstrip("/")
         self.progress_path = f"{self.root}/_progress"
-        try:
-            done = spark.read.schema(PROGRESS_SCHEMA).parquet(self.progress_path).collect()
-        except AnalysisException:
-            done = []
+        progress = read_if_there(spark, self.progress_path, PROGRESS_SCHEMA)
+        done = progress.collect() if progress is not None else []
         # The progress table holds one small row per finished stage.
         self.done = {r["stage"]: r["path"] for r in done}
 

@@ -57,6 +57,9 @@ RAW = {
     "department_outlines": DEPARTMENT_OUTLINES,
 }
 
+# Census sheets that broke the layout, with a fingerprint of the cells they had then.
+QUARANTINE = _struct(("source_file", S), ("fingerprint", S))
+
 # Normalised tables.
 DEPARTMENTS = _struct(
     ("department_id", S), ("department", S), ("province", S), ("pop_kindergarten", L),

@@ -17,22 +17,26 @@ from .. import schemas
 from ..config import DEFAULTS, Settings
 from ..operators import normalise
 from ..session import job_folder
+from ..sources.sinks import write_table
 from ..tables import RegionalTables
 
 # Bump when a job's output definition changes, so old progress is not reused.
-STATE_VERSION = "1"
+STATE_VERSION = "2"
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The Parquet files of table ``name`` in ``folder`` (``name*.parquet``) as a stream."""
-    reader = spark.readStream.schema(schemas.RAW[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """The files of table ``name`` in ``folder``, one file or a folder of parts, as a stream."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    spark.read.schema(schemas.RAW[name]).parquet(path)  # stops on a missing table, where a stream would wait for it
+    reader = spark.readStream.schema(schemas.RAW[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{path[:-1]}[t]")  # as a pattern, since a stream's plain path must be a folder
 
 
-def _folders(spark, job, folder, output, checkpoint):
-    base = job_folder(spark, job, folder.rstrip("/"), STATE_VERSION)
+def _folders(spark, job, folder, output, checkpoint, *parameters):
+    """Table and progress of a job; other parameters have a progress of their own."""
+    base = job_folder(spark, job, folder.rstrip("/"), STATE_VERSION, *map(repr, parameters))
     return output or f"{base}/table", checkpoint or f"{base}/checkpoint"
 
 
@@ -50,7 +54,7 @@ def employment_stream_ingest(spark: SparkSession, folder: str, year: int | None
     The file sink records every committed batch in its own log, so a batch
     retried after a failure replaces its files instead of adding them again.
     """
-    table, progress = _folders(spark, "employment_stream_ingest", folder, output, checkpoint)
+    table, progress = _folders(spark, "employment_stream_ingest", folder, output, checkpoint, year, settings)
     rows = normalise.normalise_employment(stream_table(spark, folder, "employment_records"), year, settings)
     query = (rows.writeStream.format("parquet").option("checkpointLocation", progress)
              .trigger(availableNow=True).start(table))
@@ -73,8 +77,9 @@ def employment_stream_province_totals(spark: SparkSession, folder: str, output:
     running sums per province live in the query's state store, checkpointed
     with its progress, and every batch rewrites the small totals table.
     """
-    table, progress = _folders(spark, "employment_stream_province_totals", folder, output, checkpoint)
-    departments = RegionalTables(spark, folder, settings).departments.select("department_id", "province")
+    table, progress = _folders(spark, "employment_stream_province_totals", folder, output, checkpoint, settings)
+    lookup = RegionalTables(spark, folder, settings).departments.select("department_id", "province")
+    departments = write_table(lookup, f"{progress}-departments")  # computed once, not in every batch
     records = normalise.normalise_employment(stream_table(spark, folder, "employment_records"), None, settings)
     joined = records.join(departments, "department_id", "left")
     totals = joined.groupBy("province").agg(
@@ -89,7 +94,7 @@ def employment_stream_province_totals(spark: SparkSession, folder: str, output:
 def register_stream_level_counts(spark: SparkSession, folder: str, output: str | None = None,
                                  checkpoint: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
     """Maintain mainstream level counts per department code as register rows arrive."""
-    table, progress = _folders(spark, "register_stream_level_counts", folder, output, checkpoint)
+    table, progress = _folders(spark, "register_stream_level_counts", folder, output, checkpoint, settings)
     register = stream_table(spark, folder, "school_register")
     code = normalise.school_department_code("codigo_localidad", settings).alias("department_id")
     levels = normalise.school_levels(register, settings, key=code)

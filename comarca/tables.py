@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from . import schemas
 from .config import DEFAULTS, Settings
 from .operators import census, normalise
 from .session import job_folder
+from .sources.files import read_if_there
 
 QUARANTINE_JOB = "census_quarantine"
 
@@ -31,9 +31,10 @@ class RegionalTables:
 
     ``quarantine`` names census sheets to leave out of the departments table:
     ``"stored"`` (the default) reads the list that the census layout check
-    wrote for this folder, if any; a DataFrame with a ``source_file`` column
-    gives the list directly; ``None`` keeps every sheet.  A malformed sheet
-    that is not quarantined stops the job with an error naming sheet and row.
+    wrote for this folder, if any, and leaves out the listed sheets whose cells
+    are still the same; a DataFrame with a ``source_file`` column gives the list
+    directly; ``None`` keeps every sheet.  A malformed sheet that is not
+    quarantined stops the job with an error naming sheet and row.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS,
@@ -44,32 +45,31 @@ class RegionalTables:
         self.quarantine = quarantine
 
     def _quarantined(self) -> DataFrame | None:
+        """Names of the sheets to leave out."""
         if isinstance(self.quarantine, DataFrame):
-            return self.quarantine
+            return self.quarantine.select("source_file").distinct()
         if self.quarantine != "stored":
             return None
-        try:
-            return self.spark.read.parquet(quarantine_path(self.spark, self.folder))
-        except AnalysisException:
+        listed = read_if_there(self.spark, quarantine_path(self.spark, self.folder), schemas.QUARANTINE)
+        if listed is None:
             return None
+        return census.sheet_fingerprints(self.census_sheet).join(
+            listed, ["source_file", "fingerprint"], "left_semi").select("source_file")
 
     @property
     def census_cells(self) -> DataFrame:
         """Census cells of the sheets that are not quarantined."""
-        cells = self.census_sheet
         quarantined = self._quarantined()
         if quarantined is None:
-            return cells
-        return cells.join(quarantined.select("source_file").distinct(), "source_file", "left_anti")
+            return self.census_sheet
+        return self.census_sheet.join(quarantined, "source_file", "left_anti")
 
     def raw(self, name: str) -> DataFrame:
-        """A raw input table read with its declared schema.
+        """A raw input table, read with its declared schema from ``<name>.parquet``.
 
-        A table is the folder's ``<name>*.parquet`` files, so a table may
-        arrive as one file or as many appended parts.
+        That is one file or a folder of parts; a missing table stops the job.
         """
-        return (self.spark.read.schema(schemas.RAW[name]).option("pathGlobFilter", f"{name}*.parquet")
-                .parquet(self.folder))
+        return self.spark.read.schema(schemas.RAW[name]).parquet(f"{self.folder}/{name}.parquet")
 
     @property
     def school_register(self) -> DataFrame:

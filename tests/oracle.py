@@ -11,12 +11,17 @@ import duckdb
 RAW_TABLES = ("school_register", "employment_records", "activity_catalogue", "census_sheet",
               "department_outlines")
 
+# Results of other jobs that statements build on, by input folder and name.
+RESULTS: dict[str, dict[str, object]] = {}
+
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for name in RAW_TABLES:
         path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for name, table in RESULTS.get(folder, {}).items():
+        con.register(name, table)
     return con
 
 

@@ -13,7 +13,7 @@ from comarca.config import DEFAULTS
 from comarca.functions.codes import flag_set, recode, strip_text, zero_pad
 from comarca.functions.text import format_millions, format_percent, rate_per, title_case, wrap_text
 from comarca.operators import census, datasets, normalise, reports, versions
-from comarca.operators.relational import rank_and_position, rank_by_counts
+from comarca.operators.relational import rank_by_counts, rank_counted
 
 
 def _sheet(spark, rows, name="s.xlsx"):
@@ -104,7 +104,8 @@ def test_ranks_leave_gaps_and_positions_are_unique(spark):
     ranked = rank_by_counts(df, ["province"], "v", "r")
     got = sorted((r["province"] or "", r["v"], r["r"]) for r in ranked.collect())
     assert got == [("", 3, 1), ("P", 0, 4), ("P", 1, 3), ("P", 5, 1), ("P", 5, 1)]
-    numbered = rank_and_position(df, "province", "v", [], "r", "position", salt_buckets=4).collect()
+    counted = df.groupBy("province", "v").count()
+    numbered = rank_counted(counted, "province", "v", [], "count", "r").collect()
     assert sorted(r["position"] for r in numbered) == [1, 2, 3, 4, 5]
     order = [(r["province"], r["v"], r["r"]) for r in sorted(numbered, key=lambda r: r["position"])]
     assert order == [("P", 5, 1), ("P", 5, 1), ("P", 1, 3), ("P", 0, 4), (None, 3, 1)]
@@ -155,7 +156,8 @@ def test_upsert_keeps_versions_and_newer_rows_win(spark):
                                                           (2, "new", "2022-01-01 00:00:00"),
                                                           (3, "d", None)]), ["k"], "t")
     assert {r["k"]: r["v"] for r in second.collect()} == {1: "b", 2: "new", 3: "d"}
-    assert sorted(r[0] for r in spark.read.parquet(path).select("version").distinct().collect()) == [1, 2]
+    assert sorted(r.version for r in spark.read.parquet(f"{path}/versions").collect()) == [1, 2]
+    assert {r["k"]: r["v"] for r in first.collect()} == {1: "b", 2: "c"}
 
 
 def test_sector_concentration(spark):

@@ -7,16 +7,17 @@ import shutil
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
-from comarca.plans import datasets, normalised
+from comarca.plans import datasets, normalised, refresh, reports
 from comarca.plans.refresh import regional_refresh
 from comarca.streaming import jobs
 
 from .oracle import rows_of_spark
 
 
-def _split_copy(source: str, name: str, parts: int) -> tuple[str, list[str]]:
-    """A new folder with the other tables and ``name`` cut into ``parts`` files, written later."""
+def _split_copy(source: str, name: str, parts: int) -> tuple[str, str, list[str]]:
+    """A folder with the other tables, the still empty folder of ``name``, and its rows in ``parts`` files."""
     folder = tempfile.mkdtemp(prefix="stream-in-")
     for table in ("census_sheet", "employment_records", "school_register", "activity_catalogue"):
         if table != name:
@@ -28,16 +29,18 @@ def _split_copy(source: str, name: str, parts: int) -> tuple[str, list[str]]:
         path = os.path.join(tempfile.mkdtemp(prefix="stream-part-"), f"{name}-{i:03d}.parquet")
         pq.write_table(table.slice(i * step, step), path)
         pending.append(path)
-    return folder, pending
+    arriving = os.path.join(folder, f"{name}.parquet")
+    os.makedirs(arriving)
+    return folder, arriving, pending
 
 
 def test_employment_stream_restarts_without_loss_or_repeats(spark, medium):
-    folder, pending = _split_copy(medium, "employment_records", 3)
+    folder, arriving, pending = _split_copy(medium, "employment_records", 3)
     out, ck = tempfile.mkdtemp(prefix="stream-out-"), tempfile.mkdtemp(prefix="stream-ck-")
-    shutil.copy(pending[0], folder)
+    shutil.copy(pending[0], arriving)
     first = jobs.employment_stream_ingest(spark, folder, output=out, checkpoint=ck).count()
     for path in pending[1:]:
-        shutil.copy(path, folder)
+        shutil.copy(path, arriving)
     final = jobs.employment_stream_ingest(spark, folder, output=out, checkpoint=ck)
     again = jobs.employment_stream_ingest(spark, folder, output=out, checkpoint=ck)
     batch = normalised.build_employment(spark, medium)
@@ -46,22 +49,22 @@ def test_employment_stream_restarts_without_loss_or_repeats(spark, medium):
 
 
 def test_province_totals_stream_matches_batch(spark, medium):
-    folder, pending = _split_copy(medium, "employment_records", 2)
+    folder, arriving, pending = _split_copy(medium, "employment_records", 2)
     out, ck = tempfile.mkdtemp(prefix="stream-out-"), tempfile.mkdtemp(prefix="stream-ck-")
-    shutil.copy(pending[0], folder)
+    shutil.copy(pending[0], arriving)
     jobs.employment_stream_province_totals(spark, folder, output=out, checkpoint=ck).count()
-    shutil.copy(pending[1], folder)
+    shutil.copy(pending[1], arriving)
     totals = jobs.employment_stream_province_totals(spark, folder, output=out, checkpoint=ck)
     want = {r["province"]: r["employees"] for r in datasets.employment_by_province(spark, medium).collect()}
     assert {r["province"]: r["employees"] for r in totals.collect()} == want
 
 
 def test_register_stream_counts(spark, medium):
-    folder, pending = _split_copy(medium, "school_register", 2)
+    folder, arriving, pending = _split_copy(medium, "school_register", 2)
     out, ck = tempfile.mkdtemp(prefix="stream-out-"), tempfile.mkdtemp(prefix="stream-ck-")
-    shutil.copy(pending[0], folder)
+    shutil.copy(pending[0], arriving)
     jobs.register_stream_level_counts(spark, folder, output=out, checkpoint=ck).count()
-    shutil.copy(pending[1], folder)
+    shutil.copy(pending[1], arriving)
     counts = jobs.register_stream_level_counts(spark, folder, output=out, checkpoint=ck)
     schools = normalised.build_schools(spark, medium).select("school_id", "department_id")
     levels = spark.read.parquet(f"{medium}/school_register.parquet")
@@ -74,7 +77,29 @@ def test_refresh_runs_every_stage_and_resumes(spark, small):
     summary = {r["stage"]: r["rows"] for r in regional_refresh(spark, small, run_id=run_id).collect()}
     for stage in ("departments", "employment", "report_leading_activity", "employment_map", "province_outlines"):
         assert stage in summary
-    assert summary["report_leading_activity"] == normalised.census_block_rows(spark, small).limit(0).count() + \
-        __import__("comarca.plans.reports", fromlist=["x"]).report_leading_activity(spark, small).count()
+    assert summary["report_leading_activity"] == reports.report_leading_activity(spark, small).count()
     resumed = regional_refresh(spark, small, run_id=run_id).collect()
     assert len(resumed) == len(summary)
+
+
+def test_an_interrupted_refresh_goes_on_where_it_stopped(spark, small, monkeypatch):
+    run_id = "test-" + os.path.basename(tempfile.mkdtemp())
+    built = []
+
+    def stop(*_):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(refresh.reports, "employment_report", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            regional_refresh(spark, small, run_id=run_id)
+    with monkeypatch.context() as patched:
+        patched.setattr(refresh.normalise, "normalise_schools", lambda *_: built.append("schools"))
+        stages = [row["stage"] for row in regional_refresh(spark, small, run_id=run_id).collect()]
+    assert not built and len(stages) == len(set(stages)) and "province_outlines" in stages
+
+
+def test_another_year_has_a_stream_of_its_own(spark, small):
+    for year in (2022, 2021):
+        streamed = jobs.employment_stream_ingest(spark, small, year=year)
+        assert rows_of_spark(streamed) == rows_of_spark(normalised.build_employment(spark, small, year=year))
