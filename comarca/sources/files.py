@@ -20,13 +20,16 @@ def read_if_there(spark: SparkSession, path: str, schema: str | T.StructType) ->
         raise
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, line_breaks: bool = False) -> DataFrame:
     """Read comma-separated files with a header.
 
     Pass a schema for anything holding codes: inference drops leading zeros.
     Without one, types are inferred, which costs an extra pass over the data.
+    With ``line_breaks``, quoted fields may hold them; a file is then one task.
+    A line that doesn't fit the schema stops the job.
     """
     reader = spark.read.option("header", True).option("escape", '"').option("timestampFormat", TIMESTAMP_FORMAT)
+    reader = reader.option("multiLine", line_breaks).option("mode", "FAILFAST")
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)

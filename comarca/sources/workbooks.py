@@ -44,7 +44,9 @@ def column_index(reference: str) -> int:
 
 
 def render_number(text: str) -> str:
-    """``5`` and ``5.0`` give ``5``; other numbers keep their shortest form."""
+    """``5`` and ``5.0`` give ``5``; whole numbers stay as written, others keep their shortest form."""
+    if text.removeprefix("-").isdigit():
+        return text
     try:
         value = float(text)
     except ValueError:
@@ -111,12 +113,20 @@ def workbook_rows(name: str, content: bytes):
                 element.clear()
 
 
+def _readable(path: str, rows):
+    """The rows, or an error that names the file they should come from."""
+    try:
+        yield from rows
+    except (zipfile.BadZipFile, ElementTree.ParseError, KeyError, ValueError) as fault:
+        raise ValueError(f"cannot read the workbook {path}: {fault}") from fault
+
+
 def _decode(batches):
     for batch in batches:
         for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
             name = posixpath.basename(path)
             files, rows, cells = [], [], []
-            for index, values in workbook_rows(name, content):
+            for index, values in _readable(path, workbook_rows(name, content)):
                 files.append(name)
                 rows.append(index)
                 cells.append(values)
@@ -130,6 +140,8 @@ def _decode(batches):
 def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
     """All workbooks under ``path`` as ``source_file, row_index, cells`` (first sheet of each)."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path", "content")
+    if files.select("path").isEmpty():
+        raise FileNotFoundError(f"no workbook under {path}")
     return files.mapInArrow(_decode, CELLS_SCHEMA)
 
 

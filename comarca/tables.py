@@ -69,7 +69,8 @@ class RegionalTables:
 
         That is one file or a folder of parts; a missing table stops the job.
         """
-        return self.spark.read.schema(schemas.RAW[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(schemas.RAW[name]).parquet(
+            f"{self.folder}/{name}.parquet").select(schemas.RAW[name].names)  # stored partitions come last
 
     @property
     def school_register(self) -> DataFrame:
