@@ -79,6 +79,10 @@ census_tot AS (
 census_bad AS (
   SELECT source_file, row_index, 'bad_number' AS problem FROM census_det WHERE NOT whole
   UNION ALL
+  SELECT b.source_file, n.row_index, 'bad_number'
+  FROM census_blk b JOIN census_nb n ON n.source_file = b.source_file AND n.rn = b.total_rn
+  WHERE NOT coalesce(regexp_full_match(n.c2, '[+-]?[0-9]+') AND TRY_CAST(n.c2 AS BIGINT) IS NOT NULL, false)
+  UNION ALL
   SELECT source_file, marker_row, 'no_total' FROM census_blk WHERE total_rn IS NULL
 )"""
 

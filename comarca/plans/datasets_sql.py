@@ -39,7 +39,7 @@ SELECT province, department, level, population, schools, population_per_school,
 FROM rated WHERE gap IS NOT NULL"""
 
 SCHOOL_MEDIANS_SQL = """
-, m AS (
+WITH m AS (
   SELECT province, median(kindergartens + primaries + secondaries)::DOUBLE AS median FROM supply GROUP BY province
 )
 SELECT province, median,
@@ -47,7 +47,7 @@ SELECT province, median,
 FROM m"""
 
 SCHOOL_BOX_SUMMARY_SQL = """
-, c AS (SELECT province, kindergartens + primaries + secondaries AS n FROM supply),
+WITH c AS (SELECT province, kindergartens + primaries + secondaries AS n FROM supply),
 q AS (
   SELECT province, quantile_cont(n, 0.25) AS q1, quantile_cont(n, 0.5) AS q2, quantile_cont(n, 0.75) AS q3
   FROM c GROUP BY province

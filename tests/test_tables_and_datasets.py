@@ -111,9 +111,8 @@ def test_approx_distinct_schools_within_five_percent(spark, medium):
 def test_approx_box_summary_ranks(spark, medium):
     N.census_block_errors(spark, medium)
     counts = {}
-    for province, n in rows_of_sql(medium, DS._over_supply(
-            "SELECT province, kindergartens + primaries + secondaries FROM supply")).elements():
-        counts.setdefault(province, []).append(n)
+    for row in report_school_supply(spark, medium).collect():
+        counts.setdefault(row.province, []).append(row.kindergartens + row.primaries + row.secondaries)
     for r in D.approx_school_box_summary(spark, medium).collect():
         values = sorted(counts[r["province"]])
         n = len(values)
