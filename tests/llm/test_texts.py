@@ -20,7 +20,7 @@ def ranks():
     return byte_pairs.read_ranks(byte_pairs.default_rank_file())
 
 
-def test_byte_pairs_equal_the_reference_tokenizer_and_come_back(spark, small, ranks):
+def test_byte_pairs_equal_a_public_tokenizer_and_come_back(spark, small, ranks):
     pairs = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
     own = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=pairs, special_tokens={})
     texts = [*ODD, *(row.text for row in queries.table(spark, small, "documents").select("text").collect())]
