@@ -259,7 +259,8 @@ def fit_on_documents(
     order = Window.partitionBy("language").orderBy(F.xxhash64("key"), "key")
     first = known.select("key", "language").withColumn("place", F.row_number().over(order))
     keys = [row.key for row in first.where(F.col("place") <= per_language).select("key").distinct().collect()]
-    rows = known.where(F.col("key").isin(keys)).collect()
+    # a key may repeat on very many rows: one text stands for all of them
+    rows = known.where(F.col("key").isin(keys)).groupBy("key", "language").agg(F.min("text").alias("text")).collect()
     rows.sort(key=lambda row: (zlib.crc32(str(row.key).encode()), row.language, row.text))
     return fit([row.text for row in rows], [row.language for row in rows])
 
