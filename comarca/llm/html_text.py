@@ -10,6 +10,7 @@ class, count for nothing and are left out wherever they stand.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 from html import unescape
 
@@ -93,6 +94,12 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[int, str]]]:
     elements = [_Element("html", 0, False, 0)]
     texts: list[tuple[int, str]] = []
     stack, link, at = [0], 0, 0
+    opened: Counter[str] = Counter()  # tags of the elements in ``stack``
+
+    def close(depth: int) -> None:
+        for number in stack[depth:]:
+            opened[elements[number].tag] -= 1
+        del stack[depth:]
 
     def add(text: str) -> None:
         element = elements[stack[-1]]
@@ -121,10 +128,10 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[int, str]]]:
                     if elements[stack[depth]].tag in around:
                         break
                     if elements[stack[depth]].tag in same:
-                        del stack[depth:]
+                        close(depth)
                         break
             elif elements[stack[-1]].tag == "p":
-                stack.pop()
+                close(-1)
             if link > len(stack):
                 link = 0
             texts.append((stack[-1], " "))
@@ -133,14 +140,14 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[int, str]]]:
                 continue
             elements.append(_Element(tag, stack[-1], out or elements[stack[-1]].out, points))
             stack.append(len(elements) - 1)
-        elif tag in BLOCKS:
-            depth = next((d for d in range(len(stack) - 1, 0, -1) if elements[stack[d]].tag == tag), 0)
-            if depth:
-                texts.append((stack[-1], " "))
-                del stack[depth:]
-                if link > len(stack):
-                    link = 0
-                texts.append((stack[-1], " "))
+            opened[tag] += 1
+        elif opened[tag] > 0:
+            depth = next(d for d in range(len(stack) - 1, 0, -1) if elements[stack[d]].tag == tag)
+            texts.append((stack[-1], " "))
+            close(depth)
+            if link > len(stack):
+                link = 0
+            texts.append((stack[-1], " "))
     if at < len(html):
         add(html[at:])
     return elements, texts
