@@ -122,14 +122,16 @@ def find_spans(text: str | None) -> list[Span]:
     """
     text = text or ""
     spans: list[Span] = []
+    taken = bytearray(len(text))  # 1 where a span lies
     for kind, start, end in proposals(text):
         base = KINDS.index(kind) < 4
-        if not base and any(start < other.end and other.start < end for other in spans):
+        if not base and taken.find(1, start, end) >= 0:
             continue
         around = f"{text[max(0, start - CONTEXT) : start]} \n {text[end : end + CONTEXT]}"
         score = OWN_SCORE.get(kind, 0.3) + (0.4 if _context[kind](around) else 0)
         if base or score >= LEAST_SCORE:
             spans.append(Span(kind, start, end, round(score, 2)))
+            taken[start:end] = b"\1" * (end - start)
     return spans
 
 

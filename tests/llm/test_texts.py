@@ -119,6 +119,21 @@ PAGE = f"""<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style></head
 <section id="comments"><article class="comment"><p>{PARAGRAPH * 9}</p></article></section><footer>{PARAGRAPH}</footer>"""
 
 
+def test_many_spans_and_deep_pages_take_linear_time():
+    # made-up contact line, and a page whose elements are never closed
+    spans = personal_data.find_spans("call 555-123-4567 a@b.cc " * 30_000)
+    assert len(spans) == 60_000 and spans[0].kind == "email" and spans[-1].kind == "local_phone"
+    assert html_text.main_text("<div>" * 30_000 + "deep" + "</p>" * 30_000) == "deep"
+
+
+def test_a_repeated_key_is_learned_from_once(spark):
+    rows = [(0, "the cat sat on the mat", "en")] * 500 + [(4, "le chat est sur la table", "fr")]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    once = language.fit_on_documents(documents.distinct())
+    often = language.fit_on_documents(documents)
+    assert often.languages == once.languages == ("en", "fr") and (often.weights == once.weights).all()
+
+
 def test_the_article_is_found_between_what_surrounds_it(spark):
     expected = f"Head & line {PARAGRAPH}Halfway link next one two"
     rows = [(1, PAGE), (2, None), (3, ""), (4, "only &lt;text&gt;"), (5, "<p>short")]
