@@ -136,9 +136,12 @@ def census_block_rows(cells: DataFrame, settings: Settings = DEFAULTS, strict: b
     )
 
 
-def census_block_summary(cells: DataFrame, settings: Settings = DEFAULTS, strict: bool = True) -> DataFrame:
+def census_block_summary(cells: DataFrame, settings: Settings = DEFAULTS, strict: bool = True,
+                         bands=AGE_BANDS) -> DataFrame:
     """One row per block: marker position, code, name, band sums, sum of all ages and printed total.
 
+    ``bands`` lists (column, lowest age, highest age).
+
     One aggregation per block with partial aggregation, so a long block is
     summed map-side before its rows meet.  Codes are as printed.
     """
@@ -150,7 +153,7 @@ def census_block_summary(cells: DataFrame, settings: Settings = DEFAULTS, strict
         *[
             F.sum(F.when(detail & F.col("age").between(lo, hi), F.col("people")).otherwise(F.lit(0)))
             .cast("long").alias(name)
-            for name, lo, hi in AGE_BANDS
+            for name, lo, hi in bands
         ],
         F.sum(F.when(detail, F.col("people")).otherwise(F.lit(0))).cast("long").alias("summed_total"),
         F.max("printed_total").alias("printed_total"),
@@ -163,13 +166,13 @@ def census_block_summary(cells: DataFrame, settings: Settings = DEFAULTS, strict
     )
 
 
-def census_populations(cells: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def census_populations(cells: DataFrame, settings: Settings = DEFAULTS, bands=AGE_BANDS) -> DataFrame:
     """One row per census block: age-band populations and the printed total, codes repaired.
 
     The total is the printed one, not a sum of ages.  Blocks without detail
     rows still give a row, with zero bands.
     """
-    blocks = census_block_summary(cells, settings)
+    blocks = census_block_summary(cells, settings, bands=bands)
     # Every reader needs the code, so a malformed block stops any job that
     # reads departments, not only those that read the populations.
     marker = (F.col("source_file"), F.lit(" row "), F.col("marker_row").cast("string"))
@@ -183,7 +186,7 @@ def census_populations(cells: DataFrame, settings: Settings = DEFAULTS) -> DataF
     )
     return blocks.select(
         recode(code, settings.census_recode).alias("department_id"), "department",
-        *[name for name, _, _ in AGE_BANDS], F.col("printed_total").alias("pop_total"),
+        *[name for name, _, _ in bands], F.col("printed_total").alias("pop_total"),
     )
 
 

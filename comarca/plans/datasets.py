@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..config import DEFAULTS, Settings
-from ..operators import datasets, reports, summaries, territory
+from ..operators import datasets, planning, reports, summaries, territory
 from ..tables import RegionalTables
 
 
@@ -179,3 +179,14 @@ def employment_shift_share(spark: SparkSession, folder: str, year: int = 2022, b
 def territorial_concentration(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How unevenly population, employees and schools are spread over departments."""
     return territory.territorial_concentration(_rates(_t(spark, folder, settings)))
+
+
+def school_age_projection(spark: SparkSession, folder: str, years: int = 3, settings: Settings = DEFAULTS) -> DataFrame:
+    """School-age population per department and level in some years' time, and the schools it will need."""
+    t = _t(spark, folder, settings)
+    return planning.school_age_projection(t.census_cells, t.school_register, years, settings)
+
+
+def school_supply_drivers(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Whether the number of schools per department follows its population or its employment."""
+    return planning.school_supply_drivers(_rates(_t(spark, folder, settings)))
