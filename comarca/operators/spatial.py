@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULTS
 
 
-def _pairs(ring: Column, fn) -> Column:
+def ring_pairs(ring: Column, fn) -> Column:
     """``fn(a, b)`` over consecutive points of a closed ring."""
     n = F.greatest(F.size(ring) - 1, F.lit(0))
     return F.zip_with(F.slice(ring, 1, n), F.slice(ring, 2, n), fn)
@@ -30,7 +30,7 @@ def _total(values: Column) -> Column:
 def ring_twice_area(ring: Column) -> Column:
     """Twice the signed planar area (positive when counterclockwise), about the ring's first point."""
     x0, y0 = ring[0]["x"], ring[0]["y"]
-    return _total(_pairs(ring, lambda a, b: (a["x"] - x0) * (b["y"] - y0) - (b["x"] - x0) * (a["y"] - y0)))
+    return _total(ring_pairs(ring, lambda a, b: (a["x"] - x0) * (b["y"] - y0) - (b["x"] - x0) * (a["y"] - y0)))
 
 
 def normalise_winding(geometry: Column) -> Column:
@@ -57,7 +57,7 @@ def area_and_centroid(geometry: Column) -> Column:
 
     def ring_terms(ring, i):
         weight = F.when(i == 0, F.lit(1.0)).otherwise(F.lit(-1.0))
-        cross = _pairs(ring, lambda a, b: F.struct(
+        cross = ring_pairs(ring, lambda a, b: F.struct(
             ((a["x"] - x0) * (b["y"] - y0) - (b["x"] - x0) * (a["y"] - y0)).alias("c"),
             (a["x"] + b["x"] - 2 * x0).alias("sx"),
             (a["y"] + b["y"] - 2 * y0).alias("sy")))

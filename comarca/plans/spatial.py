@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULTS, Settings
 from ..functions.codes import code_prefix
-from ..operators import datasets, spatial, topology
+from ..operators import corridors, datasets, spatial, topology
 from ..sources.sinks import write_table
 from ..tables import RegionalTables
 from .common import output_path
@@ -94,3 +94,10 @@ def province_outlines(spark: SparkSession, folder: str, settings: Settings = DEF
     outlines = topology.dissolve(snapped, code_prefix("in1", 2))
     projected = spatial.reproject(outlines.withColumnRenamed("group", "in1"))
     return projected.select(F.col("in1").alias("province_code"), "geometry", "srid")
+
+
+def productive_corridors(spark: SparkSession, folder: str, tolerance: float = 400.0,
+                         settings: Settings = DEFAULTS) -> DataFrame:
+    """Connected groups of neighbouring departments that each employ more than the average department."""
+    return corridors.productive_corridors(
+        reproject_outlines(spark, folder, settings), _t(spark, folder, settings).employment, tolerance)
