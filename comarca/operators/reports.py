@@ -10,11 +10,12 @@ before the shuffle, and the planner can broadcast the small side by size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..config import DEFAULTS, Settings
-from ..functions.codes import code_prefix, zero_pad
+from ..config import DEFAULTS, LEVEL_FLAGS, Settings
+from ..functions.codes import code_prefix, flag_set, zero_pad
+from .normalise import school_department_code
 from .relational import keep_ties_at_max, rank_counted, with_position
 
 LEVEL_COUNTS = (("kindergartens", "Jardin"), ("primaries", "Primaria"), ("secondaries", "Secundaria"))
@@ -41,14 +42,36 @@ def level_counts_by_department(schools: DataFrame, levels: DataFrame) -> DataFra
     ])
 
 
+def registered_level_counts(register: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """What :func:`level_counts_by_department` gives, straight from the register in one pass.
+
+    Rows and offered levels are counted together per (school, department);
+    only these counts are summed over each school's departments.
+    """
+    mainstream = flag_set(settings.mainstream_flag)
+    offered = {label: F.count_if(mainstream & flag_set(flag)) for flag, label in LEVEL_FLAGS}
+    counted = register.groupBy(
+        F.col("cueanexo").alias("school_id"), school_department_code("codigo_localidad", settings).alias("department_id"),
+    ).agg(F.count(F.lit(1)).alias("_rows"), *[offered[label].alias(name) for name, label in LEVEL_COUNTS])
+    school = Window.partitionBy("school_id")
+    spread = counted.where("school_id IS NOT NULL").select(
+        "department_id", *[(F.col("_rows") * F.sum(name).over(school)).alias(name) for name, _ in LEVEL_COUNTS])
+    return spread.where("department_id IS NOT NULL").groupBy("department_id").agg(
+        *[F.sum(name).alias(name) for name, _ in LEVEL_COUNTS])
+
+
 def school_supply(departments: DataFrame, schools: DataFrame, levels: DataFrame) -> DataFrame:
+    """The supply report from the schools and school levels tables."""
+    return supply_report(departments, level_counts_by_department(schools, levels))
+
+
+def supply_report(departments: DataFrame, per_department: DataFrame) -> DataFrame:
     """Mainstream schools per level beside each level's age-band population.
 
     One row per (province, department, three band populations); departments
     without schools give zeros.  ``position`` orders by province (NULL last),
     then primaries descending.
     """
-    per_department = level_counts_by_department(schools, levels)
     keys = ["province", "department", "pop_kindergarten", "pop_primary", "pop_secondary"]
     report = departments.join(per_department, "department_id", "left").groupBy(*keys).agg(*[
         F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name) for name, _ in LEVEL_COUNTS

@@ -14,7 +14,7 @@ def _t(spark, folder, settings):
 
 
 def _supply(t: RegionalTables) -> DataFrame:
-    return reports.school_supply(t.departments, t.schools, t.school_levels)
+    return reports.supply_report(t.departments, reports.registered_level_counts(t.school_register, t.settings))
 
 
 def _rates(t: RegionalTables) -> DataFrame:

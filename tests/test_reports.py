@@ -9,9 +9,10 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from comarca import schemas
-from comarca.operators import datasets, quality, reports
+from comarca.operators import datasets, normalise, quality, reports
 from comarca.operators.relational import rank_by_counts, rank_counted
 
 DEPARTMENTS = [
@@ -117,3 +118,17 @@ def test_error_rates_name_every_source_also_without_rows(spark, tables):
     records = spark.createDataFrame([], schemas.EMPLOYMENT_RECORDS)
     expected = [(source, stage, 0, 0, 0, None, None) for source in ("schools", "employment") for stage in ("before", "after")]
     assert rows(quality.code_error_rates(register, records, tables[0])) == Counter(expected)
+
+
+def test_levels_counted_from_the_register_equal_those_of_its_tables(spark, medium, odd):
+    """One scan of the register gives what joining schools to their levels gives, schools in several departments included."""
+    for folder in (medium, odd):
+        register = spark.read.schema(schemas.SCHOOL_REGISTER).parquet(f"{folder}/school_register.parquet")
+        moved = register.limit(500).withColumn("codigo_localidad", F.lit("06441010"))
+        register = register.unionByName(moved)
+        joined = reports.level_counts_by_department(normalise.normalise_schools(register), normalise.school_levels(register))
+        found = rows(reports.registered_level_counts(register).where("kindergartens + primaries + secondaries > 0"))
+        assert found and found == rows(joined.where("kindergartens + primaries + secondaries > 0"))
+    table = spark.read.schema(schemas.SCHOOL_REGISTER).parquet(f"{medium}/school_register.parquet")
+    plan = reports.registered_level_counts(table)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
