@@ -7,11 +7,15 @@ neighbouring piece, where one edit is allowed, then with twice as many pieces,
 and so on up to the whole item. By the same argument one hit of every true match
 passes all steps, while chance hits fail at the first.
 
+Short items occur more easily by chance, so fewer edits are allowed in them, and
+the shortest must stand in the text unchanged and as whole words.
+
 Case and the kind and amount of white space don't count.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -23,17 +27,32 @@ from .textwise import add_columns
 
 #: Edits allowed per character of an item.
 EDIT_RATE = 0.1
-#: Shorter items could occur anywhere by chance and are not searched.
-SHORTEST_ITEM = 40
+#: Items under this many characters may have half as many edits.
+SHORT_ITEM = 40
 #: Characters of items that are searched in one pass over the documents.
 PASS_CHARACTERS = 2_000_000
 
+#: A letter or digit of a script that puts something between words; Thai, Chinese and others don't.
+_spaced = re.compile(
+    r"[^\W\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u31f0-\u31ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"
+).match
+
 
 def plain(text: str | None) -> str:
     """The text in lower case with single spaces."""
     return " ".join((text or "").lower().split())
 
 
+def allowed_edits(size: int, edit_rate: float = EDIT_RATE) -> int:
+    """The edits with which an item of this many characters still counts as found."""
+    return int(size * edit_rate) if size >= SHORT_ITEM else int(size * edit_rate) // 2
+
+
+def whole_words(text: str, start: int, end: int) -> bool:
+    """Whether no word of the text goes on across either end of a part of it."""
+    return not any(0 < at < len(text) and _spaced(text, at - 1) and _spaced(text, at) for at in (start, end))
+
+
 def edit_search(pattern: str, masks: dict[str, int], text: str) -> tuple[int, int]:
     """(distance, end) of the part of ``text`` that is closest to ``pattern``, by Myers' method.
 
@@ -63,12 +82,12 @@ class ItemFinder:
 
     def __init__(self, items: Iterable[tuple[object, str]], edit_rate: float = EDIT_RATE):
         self.items = [(name, plain(text)) for name, text in items]
-        self.items = [(name, text) for name, text in self.items if len(text) >= SHORTEST_ITEM]
+        self.items = [(name, text) for name, text in self.items if text]
         self.cuts: list[list[int]] = []
         self._masks: dict[tuple[int, int, int], dict[str, int]] = {}
         self.pieces = ahocorasick.Automaton()
         for number, (_, text) in enumerate(self.items):
-            count = int(len(text) * edit_rate) + 1
+            count = allowed_edits(len(text), edit_rate) + 1
             cuts = [len(text) * piece // count for piece in range(count + 1)]
             self.cuts.append(cuts)
             for piece, (start, end) in enumerate(zip(cuts, cuts[1:])):
@@ -96,6 +115,8 @@ class ItemFinder:
         """The match of a whole item around an unchanged piece; ``origin`` is where the item would start."""
         cuts, pattern = self.cuts[number], self.items[number][1]
         count = len(cuts) - 1
+        if count == 1 and len(pattern) < SHORT_ITEM and not whole_words(text, origin, origin + len(pattern)):
+            return None
         width, found = 1, (0, len(pattern))
         start, slack = origin, 0
         while width < count:
@@ -140,8 +161,8 @@ def mark_items(
     occurrence, in characters of the lower-cased text with single spaces). Items
     are read in parts of about ``PASS_CHARACTERS`` characters, each searched in
     one pass over all documents, so memory doesn't grow with either table. NULL
-    and empty texts contain nothing; items that are NULL or shorter than
-    ``SHORTEST_ITEM`` characters are not searched; repeated items count once and
+    and empty texts contain nothing, and NULL and empty items are in no text; all
+    others are searched, see :func:`allowed_edits`. Repeated items count once and
     repeated rows stay repeated. Nothing is shuffled.
     """
     wanted = items.select(F.col(f"`{item_key}`").alias("item"), F.col(f"`{item_text}`").alias("text"))

@@ -71,12 +71,26 @@ def test_items_are_found_exactly_up_to_their_edit_budget(spark):
         for at, item in items
         if (edits := distance(item, decontamination.plain(text))) <= int(len(item) * decontamination.EDIT_RATE)
     }
-    assert {(row.doc_id, row.item): row.distance for row in found} == expected and len(found) == len(expected)
-    clean = decontamination.drop_contaminated(spark.createDataFrame(rows, SCHEMA), wanted)
+    whole = {(key, 99): 0 for key, text, _ in rows[:-3] if "the" in decontamination.plain(text).split()}
+    assert whole and {(row.doc_id, row.item): row.distance for row in found} == expected | whole
+    assert len(found) == len(expected | whole)
+    clean = decontamination.drop_contaminated(spark.createDataFrame(rows, SCHEMA), wanted.where("item_id != 99"))
     assert {row.doc_id for row in clean.collect()} == {key for key, _, _ in rows} - {key for key, _ in expected}
     assert clean.columns == ["doc_id", "text", "found"]
 
 
+def test_short_items_are_found_as_whole_words():
+    """Made-up questions."""
+    items = ["What is 12 + 7?", "Who wrote Faust?", "Name the largest moon of Saturn.", "art", "首都は"]
+    find = decontamination.ItemFinder(enumerate(items)).find
+    found = lambda text: [(item, edits) for item, edits, *_ in find(text)]
+    assert found("Q: what is  12 + 7? A: 19") == [(0, 0)] and found("what is 12 + 8?") == []
+    assert found("Who wrote Faust?") == [(1, 0)]
+    assert found("name the largest moons of saturn.") == [(2, 1)] and found("name the larger moons of saturn.") == []
+    assert found("start party, art") == [(3, 0)] and found("start party") == []
+    assert found("日本の首都はどこ") == [(4, 0)]
+
+
 def base_spans(text):
     """The four basic kinds by their plain patterns."""
     number = lambda s: re.sub("[^0-9]", "", s)
