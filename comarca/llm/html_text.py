@@ -4,7 +4,9 @@ Every paragraph gives points for its length and its commas to the elements
 around it; an element loses points by the share of its text that is linked. The
 best element and those of its siblings that score alike hold the article.
 Elements that serve the page rather than the article, told by their tag, role or
-class, count for nothing and are left out wherever they stand.
+class, count for nothing and are left out wherever they stand. Names can mislead,
+and some pages are one large form: what surrounds the article or most of the
+page's text stays.
 """
 
 from __future__ import annotations
@@ -39,10 +41,11 @@ ROLES = frozenset("navigation banner contentinfo complementary search dialog ale
 #: Parts of class names and ids that mark an element as not of the article, and as of it.
 PAGE_WORDS = (
     r"ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|sidebar|sidenav|side|rail|menu|nav|navbar|navigation|breadcrumbs?"
-    r"|footer|header|masthead|topbar|toolbar|comments?|commentlist|disqus|respond|repl(?:y|ies)|discussion"
+    r"|footer|header|masthead|topbar|toolbar"
     r"|cookies?|gdpr|consent|notices?|notification|alert|popup|modal|overlay|newsletter|subscribe|signup|login"
-    r"|shar(?:e|ing)|social|related|recommended|widget|pagination|pager|skip|hidden"
+    r"|shar(?:e|ing)|social|related|recommended|widget|pagination|pager|skip"
 )
+DISCUSSION_WORDS = r"comments?|commentlist|disqus|respond|repl(?:y|ies)|discussion"
 ARTICLE_WORDS = r"article|articlebody|content|entry|main|post|story|text|body|prose"
 
 _token = re.compile(
@@ -50,48 +53,57 @@ _token = re.compile(
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:"[^"]*"|'[^']*'|[^"'<>])*+)>|<[!?/][^>]*>""",
     re.I | re.S,
 ).finditer
-_attribute = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+)))?""", re.I)
-_page_part = re.compile(rf"(?:(?!has|with|no)[a-z]+[-_])?(?:{PAGE_WORDS})(?:[-_][a-z0-9_-]*)?", re.I).fullmatch
+_attribute = re.compile(r"""([^\s"'=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+)))?""")
+_page_part = re.compile(rf"hidden|(?:(?!has|with|no)[a-z]+[-_])?(?:{PAGE_WORDS})(?:[-_][a-z0-9_-]*)?", re.I).fullmatch
+_discussion_part = re.compile(rf"(?:(?!has|with|no)[a-z]+[-_])?(?:{DISCUSSION_WORDS})(?:[-_][a-z0-9_-]*)?", re.I).fullmatch
 _article_part = re.compile(rf"(?:[a-z]+[-_])*(?:{ARTICLE_WORDS})(?:[-_][a-z0-9_-]*)?", re.I).fullmatch
 
 #: Characters from which a paragraph gets a point of its own.
 PARAGRAPH = 25
 #: Points of elements that name themselves the article.
 NAMED = 25
+#: Ways to be left out: for certain, or unless the article is inside. Discussions are often longer than their article.
+CERTAIN, PAGE, DISCUSSION = 1, 2, 3
 
 
 class _Element:
     __slots__ = ("tag", "parent", "out", "points", "length", "linked")
 
-    def __init__(self, tag: str, parent: int, out: bool, points: float):
+    def __init__(self, tag: str, parent: int, out: int, points: float):
         self.tag, self.parent, self.out, self.points = tag, parent, out, points
         self.length = self.linked = 0
 
 
-def _judge(tag: str, attributes: str) -> tuple[bool, float]:
-    """Whether an element is left out, and the points that its names give."""
-    out, points = tag in LEFT_OUT, NAMED if tag in ("article", "main") else 0
-    if attributes and not out:
+def _judge(tag: str, attributes: str) -> tuple[int, float]:
+    """Whether and how an element is left out, and the points that its names give."""
+    out, points = 0, NAMED if tag in ("article", "main") else 0
+    if tag in LEFT_OUT:
+        out = PAGE if tag in ("form", "fieldset") else CERTAIN
+    if attributes and out != CERTAIN:
         for name, *values in _attribute.findall(attributes):
             name, value = name.lower(), "".join(values)
             if name == "role":
-                out = out or value.lower() in ROLES
+                out = out or PAGE * (value.lower() in ROLES)
                 points += NAMED * (value.lower() in ("main", "article"))
             elif name == "hidden" or name == "aria-hidden" and value.lower() == "true":
-                out = out or value.lower() != "until-found"
+                out = out if value.lower() == "until-found" else CERTAIN
             elif name == "style":
-                out = out or "display:none" in value.lower().replace(" ", "")
-            else:
+                out = CERTAIN if "display:none" in value.lower().replace(" ", "") else out
+            elif name in ("class", "id"):
                 words = value.split()
-                out = out or tag not in ("html", "body", "main", "article") and any(map(_page_part, words))
-                out = out or tag == "article" and any(re.match("comment|reply|ad", word, re.I) for word in words)
+                if tag not in ("html", "body", "main", "article"):
+                    out = out or DISCUSSION * any(map(_discussion_part, words)) or PAGE * any(map(_page_part, words))
+                elif tag == "article" and any(re.match("comment|reply|ad", word, re.I) for word in words):
+                    out = out or DISCUSSION
                 points += NAMED * any(map(_article_part, words))
+            if out == CERTAIN:
+                break
     return out, min(points, NAMED)
 
 
 def _parse(html: str) -> tuple[list[_Element], list[tuple[int, str]]]:
     """The page's block elements, parents first, and its texts with their element; breaks are spaces."""
-    elements = [_Element("html", 0, False, 0)]
+    elements = [_Element("html", 0, 0, 0)]
     texts: list[tuple[int, str]] = []
     stack, link, at = [0], 0, 0
     opened: Counter[str] = Counter()  # tags of the elements in ``stack``
@@ -138,7 +150,7 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[int, str]]]:
             out, points = _judge(tag, match[3])
             if tag in EMPTY or match[3].endswith("/") and tag not in BLOCKS:
                 continue
-            elements.append(_Element(tag, stack[-1], out or elements[stack[-1]].out, points))
+            elements.append(_Element(tag, stack[-1], out, points))
             stack.append(len(elements) - 1)
             opened[tag] += 1
         elif opened[tag] > 0:
@@ -153,12 +165,53 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[int, str]]]:
     return elements, texts
 
 
+def _paragraph_points(element: _Element, commas: int) -> float:
+    return (element.length >= PARAGRAPH) + commas + min(element.length / 100, 3) if element.length else 0
+
+
+def _leave_out(elements: list[_Element], commas: list[int]) -> None:
+    """Settle which elements are left out, with all that is in them.
+
+    Those around the largest article stay, and those that hold most of the page's
+    text, discussions not counted. A discussion stays if hardly anything else would.
+    """
+    own = [
+        _paragraph_points(element, count) * (1 - element.linked / element.length) if element.length else 0.0
+        for element, count in zip(elements, commas)
+    ]
+    held, kept = own.copy(), 0.0
+    sure, stays = [False] * len(elements), [True] * len(elements)
+    for number, element in enumerate(elements):
+        sure[number] = element.out == CERTAIN or number > 0 and sure[element.parent]
+    for number in range(len(elements) - 1, 0, -1):
+        if elements[number].out != DISCUSSION:
+            held[elements[number].parent] += held[number]
+    for tag in ("article", "main"):
+        named = [n for n, element in enumerate(elements) if element.tag == tag and not element.out and not sure[n] and held[n]]
+        around = max(named, key=held.__getitem__, default=0)
+        while around:
+            elements[around].out = 0
+            around = elements[around].parent
+    total = held[0]
+    for number, element in enumerate(elements):
+        stays[number] = stays[element.parent] and (not element.out or element.out == PAGE and held[number] > total / 2)
+        kept += own[number] * stays[number]
+    for number, element in enumerate(elements):
+        if element.out == DISCUSSION and not elements[element.parent].out and held[number] > 9 * kept:
+            element.out = 0
+            kept, total = kept + held[number], total + held[number]
+        elif element.out == PAGE and held[number] > total / 2:
+            element.out = 0
+        element.out = element.out or elements[element.parent].out
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, with single spaces."""
     elements, texts = _parse(html or "")
     commas = [0] * len(elements)
     for number, text in texts:
         commas[number] += text.count(",")
+    _leave_out(elements, commas)
     total = [0] * len(elements)
     linked = [0] * len(elements)
     for number in range(len(elements) - 1, -1, -1):
@@ -166,7 +219,7 @@ def main_text(html: str | None) -> str:
         if element.out:
             continue
         if element.length:
-            points = (element.length >= PARAGRAPH) + commas[number] + min(element.length / 100, 3)
+            points = _paragraph_points(element, commas[number])
             # a paragraph counts for what is around it, running text also for its own element
             to, share = (element.parent if element.tag != "div" else number), 1.0
             for level in range(5):

@@ -156,6 +156,22 @@ def test_the_article_is_found_between_what_surrounds_it(spark):
     assert found == {1: expected, 2: "", 3: "", 4: "only <text>", 5: "short"}
 
 
+def test_wrappers_with_misleading_names_keep_their_article():
+    text, kept = f"<p>{PARAGRAPH}</p>" * 3, (PARAGRAPH * 3).strip()
+    wrappers = [
+        'div class="overflow-hidden"', 'div title="A hidden garden"', 'div data-hidden="false"', "form id=all",
+        'div class="header-layout"', 'div class="comments-open"',
+    ]
+    for wrapper in wrappers:
+        tag = wrapper.split()[0]
+        for inner in (text, f"<article>{text}</article>"):
+            page = f"<body><{wrapper}><nav>Home</nav>{inner}<div class=sidebar>Other</div></{tag}><footer>{PARAGRAPH}</footer>"
+            assert html_text.main_text(page) == kept, page
+    for hidden in ("div hidden", 'div style="display: none"', "div class=hidden", "form", "div class=related"):
+        page = f"<article>{text}</article><{hidden}><p>{PARAGRAPH}</p></{hidden.split()[0]}>"
+        assert html_text.main_text(page) == html_text.main_text(f"<body><div>{page}</div>") == kept
+
+
 def test_languages_of_held_out_documents(spark, medium):
     documents = queries.table(spark, medium, "documents")
     known = {row.doc_id: row.lang for row in documents.collect()}
