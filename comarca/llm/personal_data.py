@@ -28,11 +28,27 @@ _domain = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+").match
 _ip = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}").finditer
 _card = re.compile(r"[0-9](?:[ -]?[0-9])+").finditer
 _phone = re.compile(r"\+[0-9][ ().0-9-]+[0-9]").finditer
-_iban = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])").finditer
+_iban = re.compile(r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}))").finditer
+_word_end = re.compile(r"(?<=[A-Z0-9])(?![A-Za-z0-9])").match
 _local_phone = re.compile(r"(?<![0-9+(.-])\(?0?[0-9]{2,4}\)?[ ./-][0-9]{3,4}[ ./-][0-9]{3,4}(?![0-9-])").finditer
 _national_id = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])").finditer
 _secret = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,}+").finditer
 
+#: Characters of an account number by country.
+IBAN_LENGTHS = {
+    country: int(size)
+    for size, *countries in map(
+        str.split,
+        (
+            "15 NO", "16 BE", "18 DK FI FK FO GL NL SD", "19 MK SI", "20 AT BA EE KZ LT LU MN XK", "21 CH HR LI LV",
+            "22 BG BH CR DE GB GE IE ME RS VA", "23 AE GI IL IQ OM SO TL", "24 AD CZ ES MD PK RO SA SE SK TN VG",
+            "25 LY PT ST", "26 IS TR", "27 BI DJ FR GR IT MC MR SM", "28 AL AZ BY CY DO GT HN HU LB NI PL SV",
+            "29 BR EG PS QA UA", "30 JO KW MU YE", "31 MT SC", "32 LC", "33 RU",
+        ),
+    )
+    for country in countries
+}
+
 #: Words that raise a kind's score when they stand near a span.
 CONTEXT_WORDS = {
     "email": "email e-mail mail correo courriel contact kontakt",
@@ -89,6 +105,20 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", free)
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers end with a word, which need not be the last that could belong to them."""
+    free = 0
+    for match in _iban(text):
+        start = match.start()
+        for end in range(match.end(1), start + 14, -1) if start >= free else ():
+            if _word_end(text, end):
+                account = text[start:end].replace(" ", "")
+                if len(account) == IBAN_LENGTHS.get(account[:2], max(15, len(account))) and passes_mod97(account):
+                    yield start, end
+                    free = end
+                    break
+
+
 def proposals(text: str) -> Iterator[tuple[str, int, int]]:
     """Spans whose form and checksum are right, kind by kind."""
     for start, end in _emails(text):
@@ -105,9 +135,8 @@ def proposals(text: str) -> Iterator[tuple[str, int, int]]:
     for match in _phone(text):
         if 8 <= len(_digits(match[0])) <= 15:
             yield "phone", *match.span()
-    for match in _iban(text):
-        if passes_mod97(match[0].replace(" ", "")):
-            yield "iban", *match.span()
+    for start, end in _accounts(text):
+        yield "iban", start, end
     for kind, matches in (("local_phone", _local_phone), ("national_id", _national_id), ("secret", _secret)):
         for match in matches(text):
             if kind != "secret" or _digits(match[0]):

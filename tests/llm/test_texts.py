@@ -124,6 +124,15 @@ def test_context_decides_on_doubtful_spans():
     assert personal_data.mask(text, personal_data.find_spans(text)) == "write to <email> soon"
 
 
+def test_account_numbers_end_before_the_words_that_follow():
+    """Made-up account numbers."""
+    found = lambda text: [text[span.start : span.end] for span in personal_data.find_spans(text) if span.kind == "iban"]
+    german, british = "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"
+    assert found(f"IBAN {german} BIC COBADEFF") == [german]
+    assert found(f"ACCOUNT AB12 {british} {german} 2024 EUR") == [british, german]
+    assert found(f"IBAN {german}BIC") == found(f"IBAN {german[:-1]}1 BIC") == []
+
+
 PARAGRAPH = "A sentence with commas, more words, and an end that makes it long enough to count. "
 PAGE = f"""<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style></head><body class="has-sidebar">
 <header><p>{PARAGRAPH}</p></header><nav><a href=/>Home</a></nav><div id="cookie-notice">{PARAGRAPH}</div>
