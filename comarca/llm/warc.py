@@ -6,8 +6,9 @@ digests, title). Identifiers are made from the response's own, so building them
 again gives the same ones.
 
 Files are read and written by Spark's text source with the record separator as
-line separator: large files are split between tasks, any store works, and no
-task holds more than a record at a time.
+line separator, so any store works. A page may itself contain that separator;
+the declared lengths tell where a record really ends. No task holds more than a
+few records at a time.
 """
 
 from __future__ import annotations
@@ -19,16 +20,29 @@ import json
 import re
 import uuid
 import zlib
-from collections.abc import Iterable
+from collections import deque
+from collections.abc import Iterable, Iterator
 from html import unescape
+from itertools import groupby, islice
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .html_text import BLOCKS, RAW
-from .textwise import add_columns
+from .textwise import ROWS, add_columns
 
 START, END = "WARC/1.0\r\n", "\r\n\r\n"
+#: What stands between records of any version 1.
+CUT = b"\r\n\r\nWARC/1."
+#: Spark's rows hold less than this; a record that declares more can't be put together.
+LONGEST = 2**31
+#: Content that is passed on at once.
+BATCH_BYTES = 2**24
+
+_version = re.compile(rb"(?:WARC/1\.)?[0-9]+\r\n").match
+_length = re.compile(rb"^content-length:[ \t]*([0-9]+)[ \t\r]*$", re.I | re.M).search
 
 
 def header(name: str, headers: str = "headers") -> Column:
@@ -36,28 +50,84 @@ def header(name: str, headers: str = "headers") -> Column:
     return F.regexp_extract(headers, rf"(?im)^{re.escape(name)}:[ \t]*(.*?)[ \t\r]*$", 1)
 
 
+def _records(parts: Iterator[bytes]) -> Iterator[tuple[str, bytes, bool]]:
+    """Headers, block and wholeness of the records of one file, from its text cut at every ``CUT``.
+
+    A record that is shorter than it declares goes on behind the cut if it then
+    ends at a later one, or with the file; otherwise the rest of it is missing.
+    """
+    waiting: deque[bytes] = deque()
+
+    def more() -> bool:
+        """Take in the next part; one that has no version number was cut out of the part before it."""
+        nonlocal ahead
+        if ahead is None:
+            return False
+        joined = [ahead]
+        while (ahead := next(parts, None)) is not None and not _version(ahead):
+            joined.append(ahead)
+        waiting.append(CUT.join(joined))
+        return True
+
+    ahead = next(parts, None)
+    while waiting or more():
+        head, _, rest = waiting.popleft().partition(b"\r\n\r\n")
+        head = head[_version(head).end() :] if _version(head) else head
+        found = _length(head)
+        declared = int(found[1]) if found else len(rest)
+        whole = len(rest) >= declared
+        if not whole and declared < LONGEST:
+            size, taken = len(rest), 0
+            while size < declared and (taken < len(waiting) or more()):
+                size += len(CUT) + len(waiting[taken])
+                taken += 1
+            if size >= declared:
+                joined = CUT.join([rest, *islice(waiting, taken)])
+                if not joined[declared:].strip():
+                    rest, whole = joined, True
+                    for _ in range(taken):
+                        waiting.popleft()
+        if head:
+            yield head.decode("utf-8", "replace"), rest[:declared], whole
+
+
+def _read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Records from rows of ``file`` and ``part``, which come in the order of the files."""
+    rows = (row for batch in batches for row in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
+    names, kinds = ("headers", "block", "whole"), (pa.string(), pa.binary(), pa.bool_())
+    found, size = [], 0
+
+    def packed() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(zip(*found), kinds)], names=names)
+
+    for _, file in groupby(rows, itemgetter(0)):
+        for record in _records(map(itemgetter(1), file)):
+            found.append(record)
+            size += len(record[1])
+            if len(found) == ROWS or size > BATCH_BYTES:
+                yield packed()
+                found, size = [], 0
+    if found:
+        yield packed()
+
+
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The records of WARC files, plain or compressed: ``headers``, ``block`` and ``whole``.
 
-    ``headers`` is the text of the record's own headers, ``block`` its content.
-    ``whole`` is false where the content is shorter than its declared length:
-    the file ends too early, or the content itself has a line that begins a record.
+    ``headers`` is the text of the record's own headers, ``block`` its content,
+    which may quote other records. ``whole`` is false where the content is
+    shorter than its declared length. Compressed files are read where they lie;
+    the parts of others, which Spark splits, are first brought together by file.
     """
-    line = F.col("value").cast("binary")
-    first = F.startswith("value", F.lit(START))  # the others' beginning was part of the separator
-    parts = spark.read.option("lineSep", END + START).text(path).select(
-        F.when(first, F.substring(line, F.lit(len(START) + 1), F.octet_length(line))).otherwise(line).alias("record")
-    )
-    head = F.substring_index(F.col("record").cast("string"), END, 1)
-    rows = parts.select(head.alias("headers"), "record").where("headers != ''")
-    rows = rows.select(
-        "headers",
-        F.substring("record", F.octet_length("headers") + len(END) + 1, F.octet_length("record")).alias("rest"),
-    )
-    declared = F.coalesce(header("Content-Length").try_cast("int"), F.octet_length("rest"))
-    return rows.select(
-        "headers", F.substring(F.col("rest"), F.lit(1), declared).alias("block"), (F.octet_length("rest") >= declared).alias("whole")
-    )
+    lines = spark.read.option("lineSep", CUT.decode()).text(path)
+    file = F.col("_metadata.file_path").alias("file")
+    part = F.col("value").cast("binary").alias("part")
+    if all(name.endswith(".gz") for name in lines.inputFiles()):
+        parts = lines.select(file, part)
+    else:
+        place = [F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("row")]
+        parts = lines.select(file, part, *place).repartition("file").sortWithinPartitions("file", "split", "row").select("file", "part")
+    return parts.mapInArrow(_read_parts, "headers string, block binary, whole boolean")
 
 
 def write_warc(records: DataFrame, path: str, *, compressed: bool = True, level: str = "BEST_SPEED") -> None:

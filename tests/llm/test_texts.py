@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import random
 import re
 
@@ -228,6 +229,32 @@ def test_archives_come_back_and_derived_records_refer_to_them(spark, tmp_path):
     assert b'"server": "s"' in bytes(made["metadata", "<one>"].block)
 
 
+def test_records_end_where_their_length_says(spark, tmp_path):
+    """Made-up archives of both versions, with a page that quotes a record and one that is cut short."""
+    def record(name, block, version="1.0", length=None):
+        head = f"WARC/{version}\r\nWARC-Type: response\r\nWARC-Record-ID: <{name}>\r\nContent-Length: {length or len(block)}"
+        return head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+    quote = b"HTTP/1.1 200 OK\r\n\r\n<pre>" + record("quoted", b"inner") + record("too", b"", "1.1") + b"\r\n\r\nWARC/1.x</pre>"
+    blocks = {"a": b"first", "b": quote, "c": b"", "d": b"cut", "e": b"after", "f": quote + record("end", b"")}
+    for version in ("1.0", "1.1"):
+        data = b"".join(record(name, block, version, 30 if name == "d" else None) for name, block in blocks.items())
+        for name, packed in (("plain.warc", data), ("packed.warc.gz", gzip.compress(data))):
+            path = tmp_path / f"{version}-{name}"
+            path.write_bytes(packed)
+            rows = warc.read_warc(spark, str(path)).collect()
+            found = {re.search("Record-ID: <(.*)>", row.headers)[1]: bytes(row.block) for row in rows}
+            assert found == blocks and len(rows) == len(blocks)
+            assert [row.headers for row in rows if not row.whole] == [row.headers for row in rows if "<d>" in row.headers]
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    try:
+        rows = warc.read_warc(spark, str(tmp_path / "1.1-plain.warc")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sorted(bytes(row.block) for row in rows) == sorted(blocks.values())
+
+
 def warc_type(headers):
     return re.search("WARC-Type: (.*)", headers)[1].strip()
 
