@@ -257,7 +257,7 @@ def fit_on_documents(
         F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"), F.col(f"`{language}`").alias("language")
     ).where(~held_out(key) & F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
     order = Window.partitionBy("language").orderBy(F.xxhash64("key"), "key")
-    first = known.select("key", "language").withColumn("place", F.row_number().over(order))
+    first = known.select("key", "language").distinct().withColumn("place", F.row_number().over(order))
     keys = [row.key for row in first.where(F.col("place") <= per_language).select("key").distinct().collect()]
     # a key may repeat on very many rows: one text stands for all of them
     rows = known.where(F.col("key").isin(keys)).groupBy("key", "language").agg(F.min("text").alias("text")).collect()

@@ -194,6 +194,14 @@ def test_languages_of_held_out_documents(spark, medium):
     assert language.fit([], []).identify(["text"]) == [("und", 0.0)]
 
 
+def test_places_of_a_language_are_counted_by_key(spark):
+    texts = [(key, f"the cat sat on mat {key}", "en") for key in range(40)]
+    once = spark.createDataFrame(texts, "doc_id bigint, text string, lang string")
+    expected = language.fit_on_documents(once, per_language=5)
+    every = once.crossJoin(spark.range(9)).drop("id")
+    assert (language.fit_on_documents(every, per_language=5).weights == expected.weights).all()
+
+
 def test_quality_agrees_with_hand_made_labels(spark, medium):
     labels = {row.doc_id: row.quality for row in queries.table(spark, medium, "labels").collect()}
     found = {row.doc_id: row.good for row in queries.document_quality(spark, medium).collect()}
