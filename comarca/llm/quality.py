@@ -170,7 +170,7 @@ def fit_quality(documents: DataFrame, *, key: str = "doc_id", text: str = "text"
 
     The votes of all documents are counted by pattern, of which there are at
     most 3 to the power of ``VOTERS``. The scorer is trained on ``sample``
-    documents, those whose hash is smallest.
+    keys, those whose hash is smallest, with one text each.
     """
 
     def voted(texts: list[str | None]) -> list[list[int]]:
@@ -183,13 +183,14 @@ def fit_quality(documents: DataFrame, *, key: str = "doc_id", text: str = "text"
     codes = np.array([row.pattern for row in patterns])
     good, _ = estimate(codes[:, None] // 3 ** np.arange(VOTERS) % 3, np.array([row["count"] for row in patterns], float))
     chance = dict(zip(codes.tolist(), good.tolist()))
-    keys = [row.key for row in rows.select("key").orderBy(F.xxhash64("key"), "key").limit(sample).collect()]
+    keys = [row.key for row in rows.select("key").distinct().orderBy(F.xxhash64("key"), "key").limit(sample).collect()]
 
     def described(texts: list[str | None]) -> tuple[list, list]:
         data = [(text or "").encode() for text in texts]
         return [features(each).tobytes() for each in data], voted(texts)[0]
 
-    chosen = rows.where(F.col("key").isin(keys)).limit(2 * sample)
+    # a key may repeat on very many rows: one text stands for all of them
+    chosen = rows.where(F.col("key").isin(keys)).groupBy("key").agg(F.min("text").alias("text"))
     found = add_columns(chosen, "text", "features binary, pattern int", lambda: described, drop=["text"]).collect()
     if not found:
         return QualityModel(np.zeros(FEATURES, np.float32), 0.0)

@@ -202,6 +202,17 @@ def test_places_of_a_language_are_counted_by_key(spark):
     assert (language.fit_on_documents(every, per_language=5).weights == expected.weights).all()
 
 
+def test_quality_is_learned_from_one_text_a_key(spark, monkeypatch):
+    learned, train = [], quality.train
+    monkeypatch.setattr(quality, "train", lambda rows, good: learned.append(rows) or train(rows, good))
+    texts = [(key, f"{'The cat sat on the mat. ' * (key % 7)}{key} ### {'x' * key}") for key in range(60)]
+    once = spark.createDataFrame(texts, "doc_id bigint, text string")
+    every = once.crossJoin(spark.range(9)).drop("id")
+    for rows in (once, every):
+        quality.fit_quality(rows, sample=20)
+    assert len(learned[0]) == 20 and learned[0].tolist() == learned[1].tolist()
+
+
 def test_quality_agrees_with_hand_made_labels(spark, medium):
     labels = {row.doc_id: row.quality for row in queries.table(spark, medium, "labels").collect()}
     found = {row.doc_id: row.good for row in queries.document_quality(spark, medium).collect()}
