@@ -169,14 +169,16 @@ def plain_text(html: str) -> str:
     return "\n".join(filter(None, (" ".join(line.split()) for line in text.split("\n"))))
 
 
-def read_response(block: bytes) -> tuple[str, dict[str, str], bytes]:
-    """Status line, headers (names in lower case) and decoded body of an HTTP response."""
+def read_response(block: bytes) -> tuple[str, dict[str, list[str]], bytes]:
+    """Status line, all values of each header (names in lower case) and decoded body of an HTTP response."""
     head, _, body = block.partition(b"\r\n\r\n")
     status, *lines = head.decode("latin-1").split("\r\n")
-    headers = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
-    if "chunked" in headers.get("transfer-encoding", "").lower():
+    headers: dict[str, list[str]] = {}
+    for name, _, value in (line.partition(":") for line in lines):
+        headers.setdefault(name.strip().lower(), []).append(value.strip())
+    if "chunked" in ",".join(headers.get("transfer-encoding", [])).lower():
         body = _unchunked(body)
-    packed = headers.get("content-encoding", "").lower()
+    packed = ",".join(headers.get("content-encoding", [])).lower()
     try:
         body = gzip.decompress(body) if "gzip" in packed else zlib.decompress(body) if packed == "deflate" else body
     except (OSError, EOFError, zlib.error):
@@ -207,16 +209,19 @@ def _decoded(body: bytes, kind: str) -> str:
 
 
 def derive_response(block: bytes | None, source: str) -> tuple[str, str, str, str, str]:
-    """Plain text, its digest, the metadata (JSON), and both new identifiers of one archived response."""
+    """Plain text, its digest, the metadata (JSON), and both new identifiers of one archived response.
+
+    In the metadata, a header that the response repeats has a list of its values.
+    """
     status, headers, body = read_response(block or b"")
-    kind = headers.get("content-type", "text/html")
+    kind = headers.get("content-type", ["text/html"])[-1]
     html = _decoded(body, kind) if kind.lower().startswith(("text/", "application/xhtml")) else ""
     text = plain_text(html) if "html" in kind.lower() else html
     title = _title(html)
     text_id, about_id = derived_id(source, "conversion"), derived_id(source, "metadata")
     said = {
         "status": status,
-        "headers": headers,
+        "headers": {name: values if len(values) > 1 else values[0] for name, values in headers.items()},
         "body-digest": digest(body),
         "body-length": len(body),
         "title": " ".join(unescape(title[1]).split()) if title else None,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import gzip
+import json
 import random
 import re
 
@@ -274,6 +275,12 @@ def test_records_end_where_their_length_says(spark, tmp_path):
     assert sorted(bytes(row.block) for row in rows) == sorted(blocks.values())
 
 
+def test_metadata_has_every_value_of_a_repeated_header():
+    block = b"HTTP/1.1 200 OK\r\nLink: <a>\r\nServer: s\r\nlink: <b>\r\n\r\n"
+    headers = json.loads(warc.derive_response(block, "<one>")[2])["headers"]
+    assert headers == {"link": ["<a>", "<b>"], "server": "s"}
+
+
 def warc_type(headers):
     return re.search("WARC-Type: (.*)", headers)[1].strip()
 
