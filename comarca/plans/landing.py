@@ -25,13 +25,15 @@ def _typed(rows: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def land_source_files(spark: SparkSession, output: str, *, register: str, census: str, employment: str,
-                      activities: str, outlines: str, encoding: str = "utf-8") -> RegionalTables:
+                      activities: str, outlines: str, encoding: str = "utf-8",
+                      employment_line_breaks: bool = False) -> RegionalTables:
     """Land the published files as the five raw tables below ``output`` and return them.
 
     ``register`` and ``census`` are folders of workbooks, ``employment`` and
     ``activities`` comma-separated files, ``outlines`` a folder of polygon
     layers.  Employment is stored by year, so that a job on one year reads only
-    that one.  A missing or unreadable file stops the job with its name.
+    that one.  Its files are split between tasks however large they are, unless
+    ``employment_line_breaks`` says that quoted fields hold line breaks.  A missing or unreadable file stops the job with its name.
     """
     lines = as_columns(with_header(read_workbooks(spark, register), REGISTER_PREAMBLE), len(schemas.SCHOOL_REGISTER))
     cells = as_columns(read_workbooks(spark, census), 5)
@@ -39,7 +41,7 @@ def land_source_files(spark: SparkSession, output: str, *, register: str, census
     tables = {
         "school_register": _typed(lines.drop("source_file", "row_index"), schemas.SCHOOL_REGISTER),
         "census_sheet": _typed(cells, schemas.CENSUS_SHEET),
-        "employment_records": scan_csv(spark, employment, schemas.EMPLOYMENT_RECORDS, line_breaks=True),
+        "employment_records": scan_csv(spark, employment, schemas.EMPLOYMENT_RECORDS, line_breaks=employment_line_breaks),
         "activity_catalogue": scan_csv(spark, activities, schemas.ACTIVITY_CATALOGUE, line_breaks=True),
         "department_outlines": polygons.drop("srid"),
     }
