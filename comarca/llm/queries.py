@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from . import (
     byte_pairs,
     decontamination,
+    divergence,
     exact_dedup,
     html_text,
     language,
@@ -109,3 +110,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality score and whether it is good enough to keep."""
     documents = table(spark, folder, "documents").select("doc_id", "text")
     return quality.score_quality(documents, quality.fit_quality(documents), drop=["text"])
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the word use of each language's sources differs from each other and from the language."""
+    return divergence.audit_sources(table(spark, folder, "documents")).withColumnRenamed("language", "lang")
