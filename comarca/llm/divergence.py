@@ -36,6 +36,8 @@ SMOOTHING, WHOLE = 5, 1_000_000_000
 HELD = 400_000
 #: Sources whose differences are summed at once.
 TILE = 128
+#: Parts that a language's terms are dealt out in.
+SLICES = 64
 
 #: Bytes that are part of a term stay, A to Z in lower case; all others part terms.
 _TERM_BYTES = bytes(
@@ -132,28 +134,34 @@ def _tile_distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 )
 
     for batch in batches:
-        for key, rows in groupby(batch.to_pylist(), lambda row: (row["language"], row["tile"], row["other"])):
-            rows = list(rows)
+        columns = dict(zip(batch.schema.names, batch.columns))
+        keys = zip(*(columns[name].to_pylist() for name in ("language", "tile", "other")))
+        start = 0
+        for key, run in groupby(keys):
+            stop = start + sum(1 for _ in run)
             if key != at:
                 yield from finished()
                 at = key
-                left, right = ([m["source"] for m in rows[0][side]] for side in ("members", "others"))
-                totals = np.array([m["total"] for side in ("members", "others") for m in rows[0][side]], np.int64)
-                totals += SMOOTHING * rows[0]["terms"]
+                members = [columns[side][start].as_py() for side in ("members", "others")]
+                left, right = ([member["source"] for member in side] for side in members)
+                totals = np.array([member["total"] for side in members for member in side], np.int64)
+                totals += SMOOTHING * columns["terms"][start].as_py()
                 places = [{name: place for place, name in enumerate(names)} for names in (left, right)]
                 sums = np.zeros((len(left), len(right)), np.int64)
-            rows = [row["seen"] for row in rows if row["seen"]]
-            if not rows:
-                continue
-            counts = np.zeros((len(rows), len(totals)), np.int64)
-            for number, seen in enumerate(rows):
-                for pair in seen:
-                    for shift, place in zip((0, len(left)), places):
-                        if pair["source"] in place:
-                            counts[number, shift + place[pair["source"]]] = pair["count"]
-            part = shares(counts, totals)
-            for number in range(len(left)):
-                sums[number] += np.abs(part[:, len(left) :] - part[:, number, None]).sum(axis=0)
+            for first in range(start, stop, 1024):
+                seen = columns["seen"].slice(first, min(1024, stop - first))
+                sizes = seen.value_lengths().to_numpy()
+                row, values = np.repeat(np.arange(len(sizes)), sizes), seen.flatten()
+                names, values = values.field("source").to_pylist(), values.field("count").to_numpy()
+                counts = np.zeros((len(sizes), len(totals)), np.int64)
+                for shift, place in zip((0, len(left)), places):
+                    column = np.array([place.get(name, -1) for name in names], np.int64)
+                    here = column >= 0
+                    counts[row[here], shift + column[here]] = values[here]
+                part = shares(counts[sizes > 0], totals) if len(names) else counts[:0]
+                for number in range(len(left)):
+                    sums[number] += np.abs(part[:, len(left) :] - part[:, number, None]).sum(axis=0)
+            start = stop
     yield from finished()
 
 
@@ -167,10 +175,12 @@ def source_distances(terms: DataFrame, sources: DataFrame) -> DataFrame:
     )
     others = tiles.select("language", F.col("tile").alias("other"), F.col("members").alias("others"))
     pairs = tiles.join(others, "language").where("tile <= other")
+    pairs = pairs.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))))
+    rows = terms.select("language", F.pmod(F.xxhash64("term"), F.lit(SLICES)).cast("int").alias("slice"), "seen")
     # an empty row for each language: sources without any terms are at distance 0
-    rows = terms.select("language", "seen")
-    rows = rows.union(tiles.select("language", F.array().cast(rows.schema["seen"].dataType)).distinct())
-    parts = rows.join(pairs, "language").sortWithinPartitions("language", "tile", "other")
+    empty = F.array().cast(rows.schema["seen"].dataType)
+    rows = rows.union(tiles.select("language", F.lit(0), empty).distinct())
+    parts = rows.join(pairs, ["language", "slice"]).sortWithinPartitions("language", "tile", "other")
     parts = parts.mapInArrow(_tile_distances, "language string, source string, item string, value bigint")
     return parts.groupBy("language", "source", "item").agg(F.sum("value").alias("value"))
 

@@ -10,6 +10,7 @@ from . import (
     decontamination,
     divergence,
     exact_dedup,
+    hard_negatives,
     html_text,
     language,
     personal_data,
@@ -115,3 +116,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """How the word use of each language's sources differs from each other and from the language."""
     return divergence.audit_sources(table(spark, folder, "documents")).withColumnRenamed("language", "lang")
+
+
+def hard_negatives_of_anchors(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; every seventh is given its neighbouring label first."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = table(spark, folder, "embeddings").withColumn("label", label)
+    return hard_negatives.mine_hard_negatives(vectors, lambda key: key % 100 == 0)
