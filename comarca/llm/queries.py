@@ -15,6 +15,7 @@ from . import (
     language,
     personal_data,
     quality,
+    repeated_passages,
     sharding,
     simhash,
 )
@@ -123,3 +124,9 @@ def hard_negatives_of_anchors(spark: SparkSession, folder: str) -> DataFrame:
     label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     vectors = table(spark, folder, "embeddings").withColumn("label", label)
     return hard_negatives.mine_hard_negatives(vectors, lambda key: key % 100 == 0)
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words, how many of them repeat passages of earlier documents, and a digest of the rest."""
+    rows = repeated_passages.remove_repeated_passages(table(spark, folder, "documents"))
+    return rows.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
