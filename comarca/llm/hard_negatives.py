@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +22,12 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from ..session import shared_root
+from .components import cut
 
 #: Vectors of a block, blocks whose zone maps are looked through at once, and anchors that search together.
 BLOCK, ZONES, TOGETHER = 512, 4096, 256
+#: Windows whose best rows a task holds before it passes them on.
+HELD = 50_000
 #: Bits per dimension of a place on the Hilbert curve.
 CURVE_BITS = 4
 #: What components are multiplied by before they are rounded down.
@@ -212,21 +216,29 @@ def search_windows(blocks: DataFrame, requests: DataFrame, *, same: bool, count:
                 )
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: dict[tuple, list[tuple]] = {}  # by window, over all blocks of the task
+
+        def rows() -> pa.RecordBatch:
+            columns = list(zip(*(row for found in best.values() for row in found))) or [[]] * 5
+            best.clear()
+            return pa.RecordBatch.from_arrays(
+                [pa.array(column, pa.int64()) for column in columns], names=["anchor", "name", "of", "key", "score"]
+            )
+
         for batch in batches:
             for number in range(batch.num_rows):
                 keys, labels, points, requests, wanted = (column[number].values for column in batch.columns)
                 keys, labels = keys.to_numpy(), labels.to_numpy()
                 requests = requests.filter(pa.array(np.isin(requests.field("key").to_numpy(), wanted.to_numpy())))
                 products = _scores(points.to_numpy().reshape(len(keys), -1), _matrix(requests.field("point"), len(requests)))
-                found = [
-                    row
-                    for column, request in enumerate(requests.to_pylist())
-                    for row in best_in_windows(keys, labels, products[:, column], request, same, count)
-                ]
-                columns = zip(*found) if found else [[]] * 5
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(column, pa.int64()) for column in columns], names=["anchor", "name", "of", "key", "score"]
-                )
+                for column, request in enumerate(requests.to_pylist()):
+                    found = best_in_windows(keys, labels, products[:, column], request, same, count)
+                    for window, new in groupby(found, lambda row: row[:2]):
+                        joined = [*best.get(window, ()), *new]
+                        best[window] = sorted(joined, key=lambda row: (-row[4], row[3]))[:count]
+                if len(best) > HELD:
+                    yield rows()
+        yield rows()
 
     needed = asking.join(zones, "tile").select("group", "requests", "zones")
     needed = needed.mapInArrow(chosen, "group bigint, block bigint, wanted array<bigint>")
@@ -266,7 +278,7 @@ def mine_hard_negatives(
     points = whole_numbers(vectors, key, vector, label)
     blocks = write_blocks(points, f"{shared_root(spark)}/vector-blocks-{uuid.uuid4().hex}")
 
-    asked = request_positives(blocks.withColumn("asking", F.transform("keys", anchors)), positives)
+    asked = cut(request_positives(blocks.withColumn("asking", F.transform("keys", anchors)), positives))
     best = search_windows(blocks, asked, same=True, count=positives)
 
     def part_of(share: int) -> Column:
@@ -277,7 +289,7 @@ def mine_hard_negatives(
         F.floor(part_of(percent[1])).cast("bigint").alias("high"),
     )
     windows = best.groupBy(F.col("anchor").alias("key")).agg(F.collect_list(window).alias("windows"))
-    asked = asked.drop("windows").join(windows, "key")
+    asked = cut(asked.drop("windows").join(windows, "key"))
     return search_windows(blocks, asked, same=False, count=negatives).select(
         F.col("anchor").alias("anchor_id"),
         F.col("name").alias("positive_id"),

@@ -11,8 +11,8 @@ smaller key. Three steps find all of them:
    the mark but stand in none of its phrases are compared among themselves in the
    same way, each with its own hash as mark.
 3. Each task compiles the phrases of the documents it holds into Aho-Corasick
-   automata of bounded size, over words instead of characters, and streams the
-   documents through them. Only what an automaton finds is removed.
+   automata of bounded size and streams the documents through them. Only words
+   that equal those of a phrase are removed.
 
 The work grows with the text: a phrase reaches a document once for each of its
 marks, however many other documents share it.
@@ -20,7 +20,7 @@ marks, however many other documents share it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import ahocorasick
@@ -30,13 +30,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Words of a window, and of the shorter runs whose hashes mark it.
-WINDOW, RUN = 13, 6
+WINDOW, RUN = 13, 4
 #: Bytes of texts whose windows are marked at once.
 TOGETHER = 1 << 21
-#: Documents that share automata, and windows that one automaton holds.
-SHARED, HELD = 256, 100_000
-#: Different words of an automaton; there are somewhat more characters that can stand for them.
-LETTERS = 1_000_000
+#: Documents that share automata, and phrases and different words that one automaton holds.
+SHARED, HELD, WORDS = 256, 50_000, 1_000_000
 
 _gaps = np.isin(np.arange(256), [32, *range(9, 14)])
 _factors = (np.random.default_rng(12).integers(1 << 62, size=1024 + 128).astype(np.uint64) << np.uint64(1)) + np.uint64(1)
@@ -149,7 +147,7 @@ def _all_marks(documents: DataFrame, window: int) -> DataFrame:
                 yield _distinct(batch.column(0), found.text, found.marks)
 
     kind = documents.schema["key"].dataType.simpleString()
-    return documents.where("key is not null").mapInArrow(marked, f"mark bigint, key {kind}")
+    return documents.mapInArrow(marked, f"mark bigint, key {kind}")
 
 
 def _other_windows(documents: DataFrame, window: int) -> DataFrame:
@@ -167,43 +165,70 @@ def _other_windows(documents: DataFrame, window: int) -> DataFrame:
     return documents.mapInArrow(compared, f"mark bigint, key {kind}")
 
 
+def _code(number: int) -> str:
+    """Three characters for a word. Few different ones keep the automata's nodes small."""
+    return chr(number & 127) + chr(number >> 7 & 127) + chr(number >> 14)
+
+
+def _extent(line: str, start: int, phrase: str, at: int, size: int) -> tuple[int, int]:
+    """How far the words of a line and a phrase agree around a part of ``size`` characters that they share."""
+    if start >= at and line.startswith(phrase, start - at):
+        return start - at, start - at + len(phrase)
+    first, last = start, start + size
+    while first >= 3 and at >= 3 and line[first - 3 : first] == phrase[at - 3 : at]:
+        first, at = first - 3, at - 3
+    at += last - first
+    while at < len(phrase) and line[last : last + 3] == phrase[at : at + 3]:
+        last, at = last + 3, at + 3
+    return first, last
+
+
 def repeated_words(
-    documents: list[tuple[object, list[bytes]]], phrases: list[tuple[object, bytes]], window: int = WINDOW
+    documents: list[tuple[object, list[bytes]]], phrases: Iterable[tuple[object, bytes]], window: int = WINDOW
 ) -> list[np.ndarray]:
     """Which words of each document (key and words) are in a window that a phrase of a smaller key has.
 
-    Words become single characters, so that the automata take one step a word.
+    The automata look for the words that all windows of a phrase have in common;
+    around each place the document is compared with the phrase word by word.
     """
     covered = [np.zeros(len(words) + 1, np.int32) for _, words in documents]
-    letters: dict[bytes, str] = {}
-    homes: dict[str, object] = {}
+    codes: dict[bytes, str] = {}
+    cores: dict[str, dict[tuple[str, int], object]] = {}
 
     def search() -> None:
         automaton = ahocorasick.Automaton()
-        for pattern, home in homes.items():
-            automaton.add_word(pattern, home)
+        for core, around in cores.items():
+            automaton.add_word(core, (len(core), [(*place, home) for place, home in around.items()]))
         automaton.make_automaton()
         for (key, words), cover in zip(documents, covered):
-            line = "".join([letters.get(word, "\0") for word in words])
-            ends = np.array([end for end, home in automaton.iter(line) if home < key], np.int64)
-            cover[ends + 1] -= 1
-            cover[ends + 1 - window] += 1
-        letters.clear()
-        homes.clear()
-
-    for home, phrase in phrases:
-        words = phrase.split()
+            line = "".join([codes.get(word, "\x80\x80\x80") for word in words])
+            found = []
+            for end, (size, around) in automaton.iter(line):
+                start = end + 1 - size
+                if start % 3 == 0:
+                    found += [_extent(line, start, phrase, at, size) for phrase, at, home in around if home < key]
+            places = np.array([place for place in found if place[1] - place[0] >= 3 * window], np.int64).reshape(-1, 2) // 3
+            np.add.at(cover, places[:, 0], 1)
+            np.add.at(cover, places[:, 1], -1)
+        codes.clear()
+        cores.clear()
+
+    most = max(1, window - RUN + 1)  # windows that surely have words in common
+    for home, text in phrases:
+        words = text.split()
         for word in words:
-            if word not in letters:
-                letters[word] = chr(0xE000 + len(letters))
-        line = "".join([letters[word] for word in words])
-        for at in range(len(line) - window + 1):
-            pattern = line[at : at + window]
-            if pattern not in homes or home < homes[pattern]:
-                homes[pattern] = home
-        if len(homes) >= HELD or len(letters) >= LETTERS:
+            if word not in codes:
+                codes[word] = _code(len(codes))
+        for first in range(0, len(words) - window + 1, most):
+            part = words[first : first + most + window - 1]
+            at = len(part) - window
+            core = "".join([codes[word] for word in part[at:window]])
+            place = "".join([codes[word] for word in part]), 3 * at
+            around = cores.setdefault(core, {})
+            around[place] = min(home, around.get(place, home))
+        if len(cores) >= HELD or len(codes) >= WORDS:
             search()
-    if homes:
+    if cores:
         search()
     return [np.cumsum(cover[:-1]) > 0 for cover in covered]
 
@@ -221,9 +246,10 @@ def remove_repeated_passages(
     with a NULL key keep all words and are not searched. An empty table stays empty.
     """
     rows = documents.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").cast("binary").alias("text"))
-    phrases = first_phrases(rows, _all_marks(rows, window), lambda found: found.marks, window)
-    others = _other_windows(rows.join(phrases, "key").select("key", "text", "phrases"), window)
-    more = first_phrases(rows, others, lambda found: found.own, window).withColumnRenamed("phrases", "more")
+    named = rows.where("key is not null")
+    phrases = first_phrases(named, _all_marks(named, window), lambda found: found.marks, window)
+    others = _other_windows(named.join(phrases, "key").select("key", "text", "phrases"), window)
+    more = first_phrases(named, others, lambda found: found.own, window).withColumnRenamed("phrases", "more")
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -235,7 +261,7 @@ def remove_repeated_passages(
                 places = [number for number, has in enumerate(zip(*given)) if any(has)]
                 lists = [column.flatten() for column in batch.columns[2:]]
                 found = chain(*(zip(values.field("home").to_pylist(), values.field("phrase").to_pylist()) for values in lists))
-                gone = dict(zip(places, repeated_words([(keys[n], words[n]) for n in places], list(found), window)))
+                gone = dict(zip(places, repeated_words([(keys[n], words[n]) for n in places], found, window)))
                 counts = [int(gone[number].sum()) if number in gone else 0 for number in range(len(keys))]
                 kept = [
                     b" ".join([word for word, out in zip(line, gone[number]) if not out] if count else line)
@@ -252,6 +278,7 @@ def remove_repeated_passages(
                 )
 
     kind = rows.schema["key"].dataType.simpleString()
-    joined = rows.join(phrases, "key", "left").join(more, "key", "left").select("key", "text", "phrases", "more")
+    joined = named.join(phrases, "key", "left").join(more, "key", "left").select("key", "text", "phrases", "more")
+    joined = joined.unionByName(rows.where("key is null"), allowMissingColumns=True)
     found = joined.mapInArrow(removed, f"key {kind}, n_words bigint, n_removed bigint, kept string")
     return found.withColumnRenamed("key", key)
