@@ -26,11 +26,12 @@ from itertools import chain
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Words of a window, and of the shorter runs whose hashes mark it.
-WINDOW, RUN = 13, 4
+WINDOW, RUN = 13, 5
 #: Bytes of texts whose windows are marked at once.
 TOGETHER = 1 << 21
 #: Documents that share automata, and phrases and different words that one automaton holds.
@@ -78,6 +79,23 @@ class Windows:
         self.marks, self.own = marks[self.first].view(np.int64), own[self.first].view(np.int64)
 
 
+def _packed(documents: DataFrame) -> DataFrame:
+    """The same with compressed texts, which are dealt out several times."""
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=1).compress
+        for batch in batches:
+            texts = [pack(text or b"") for text in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary())], names=["key", "text"])
+
+    return documents.mapInArrow(packed, documents.schema)
+
+
+def _unpacked(texts: pa.Array) -> list[bytes]:
+    unpack = zstandard.ZstdDecompressor().decompress
+    return [unpack(text) for text in texts.to_pylist()]
+
+
 def _portions(batch: pa.RecordBatch, texts: list[bytes | None]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """The batch in parts whose texts have a bounded size, single long texts excepted."""
     start = size = 0
@@ -90,6 +108,9 @@ def _portions(batch: pa.RecordBatch, texts: list[bytes | None]) -> Iterator[tupl
 
 def _distinct(keys: pa.Array, text: np.ndarray, marks: np.ndarray) -> pa.RecordBatch:
     """(mark, key), each mark once for each text."""
+    new = np.ones(len(text), bool)
+    new[1:] = (text[1:] != text[:-1]) | (marks[1:] != marks[:-1])
+    text, marks = text[new], marks[new]
     order = np.lexsort((marks, text))
     text, marks = text[order], marks[order]
     new = np.ones(len(text), bool)
@@ -100,15 +121,15 @@ def _distinct(keys: pa.Array, text: np.ndarray, marks: np.ndarray) -> pa.RecordB
 def first_phrases(documents: DataFrame, marks: DataFrame, marked: Callable[[Windows], np.ndarray], window: int) -> DataFrame:
     """(key, home, phrase): for each document the phrases that the first document with the same mark has around it.
 
-    ``marks`` are the (mark, key) to look at, and ``marked`` says which of its
-    hashes is a window's mark.
+    ``documents`` has packed texts, ``marks`` the (mark, key) to look at, and
+    ``marked`` says which of its hashes is a window's mark.
     """
     homes = marks.groupBy("mark").agg(F.min("key").alias("key"), F.max("key").alias("last")).where("key < last")
     wanted = homes.groupBy("key").agg(F.collect_list("mark").alias("marks"))
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch, texts in _portions(whole, whole.column(1).to_pylist()):
+            for batch, texts in _portions(whole, _unpacked(whole.column(1))):
                 found = Windows(texts, window)
                 asked = np.zeros(len(found.first), bool)
                 own = marked(found)
@@ -155,7 +176,7 @@ def _other_windows(documents: DataFrame, window: int) -> DataFrame:
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch, texts in _portions(whole, whole.column(1).to_pylist()):
+            for batch, texts in _portions(whole, _unpacked(whole.column(1))):
                 found = Windows(texts, window)
                 phrases = Windows(batch.column(2).flatten().field("phrase").to_pylist(), window)
                 rest = np.isin(found.marks, phrases.marks) & ~np.isin(found.own, phrases.own)
@@ -246,8 +267,9 @@ def remove_repeated_passages(
     with a NULL key keep all words and are not searched. An empty table stays empty.
     """
     rows = documents.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").cast("binary").alias("text"))
-    named = rows.where("key is not null")
-    phrases = first_phrases(named, _all_marks(named, window), lambda found: found.marks, window)
+    named = _packed(rows.where("key is not null"))
+    marks = _all_marks(rows.where("key is not null"), window)
+    phrases = first_phrases(named, marks, lambda found: found.marks, window)
     others = _other_windows(named.join(phrases, "key").select("key", "text", "phrases"), window)
     more = first_phrases(named, others, lambda found: found.own, window).withColumnRenamed("phrases", "more")
 
@@ -255,7 +277,7 @@ def remove_repeated_passages(
         for whole in batches:
             for start in range(0, whole.num_rows, SHARED):
                 batch = whole.slice(start, SHARED)
-                words = [(value or b"").split() for value in batch.column(1).to_pylist()]
+                words = [text.split() for text in _unpacked(batch.column(1))]
                 keys = batch.column(0).to_pylist()
                 given = [column.is_valid().to_pylist() for column in batch.columns[2:]]
                 places = [number for number, has in enumerate(zip(*given)) if any(has)]
@@ -279,6 +301,6 @@ def remove_repeated_passages(
 
     kind = rows.schema["key"].dataType.simpleString()
     joined = named.join(phrases, "key", "left").join(more, "key", "left").select("key", "text", "phrases", "more")
-    joined = joined.unionByName(rows.where("key is null"), allowMissingColumns=True)
+    joined = joined.unionByName(_packed(rows.where("key is null")), allowMissingColumns=True)
     found = joined.mapInArrow(removed, f"key {kind}, n_words bigint, n_removed bigint, kept string")
     return found.withColumnRenamed("key", key)
