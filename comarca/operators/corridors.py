@@ -67,7 +67,7 @@ def neighbours(features: DataFrame, tolerance: float) -> DataFrame:
     return close.select("in1", "other").union(inside.select("in1", "other")).distinct()
 
 
-def _smallest_reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def smallest_reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """(in1, corridor): the smallest node that each node can reach.
 
     Every step takes the smallest corridor among the neighbours, then that
@@ -98,7 +98,7 @@ def productive_corridors(projected: DataFrame, employment: DataFrame, tolerance:
     staffed = projected.select("in1", "geometry").join(totals, "in1", "left").na.fill(0, ["employees"])
     mean = F.avg("employees").over(Window.partitionBy())  # over one row per department
     strong = staffed.withColumn("mean", mean).where(F.col("employees") > F.col("mean")).drop("mean").checkpoint()
-    groups = _smallest_reachable(strong.select("in1"), neighbours(strong, tolerance))
+    groups = smallest_reachable(strong.select("in1"), neighbours(strong, tolerance))
     corridor = Window.partitionBy("corridor")
     return strong.select("in1", "employees").join(groups, "in1").select(
         "in1", "employees", "corridor", F.count(F.lit(1)).over(corridor).alias("corridor_departments"),

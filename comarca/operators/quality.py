@@ -54,6 +54,15 @@ def code_error_rates(register: DataFrame, records: DataFrame, departments: DataF
     )
 
 
+def repeated_rows(df: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs more than once, NULL being a key like any other.
+
+    The keys are counted first, so that only these rows are ever shuffled whole.
+    """
+    repeated = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    return df.join(repeated, F.col(key).eqNullSafe(F.col("_key")), "left_semi")
+
+
 def key_violations_of(df: DataFrame, table_name: str, key: str, dependents: list[str]) -> DataFrame:
     """Keys of ``df`` that occur in more than one row, with their number of distinct dependent tuples."""
     grouped = df.groupBy(key).agg(
@@ -70,7 +79,7 @@ def key_violations(departments: DataFrame, schools: DataFrame, activities: DataF
         key_violations_of(departments, "departments", "department_id",
                           ["department", "province", "pop_kindergarten", "pop_primary", "pop_secondary",
                            "pop_total"])
-        .unionByName(key_violations_of(schools, "schools", "school_id",
+        .unionByName(key_violations_of(repeated_rows(schools, "school_id"), "schools", "school_id",
                                        ["department_id", "school", "school_sector"]))
         .unionByName(key_violations_of(activities, "activities", "activity_code",
                                        [c for c in activities.columns if c != "activity_code"]))
@@ -94,7 +103,7 @@ def uncatalogued_activities(employment: DataFrame, activities: DataFrame) -> Dat
 
 def register_duplicate_rows(register: DataFrame) -> DataFrame:
     """Schools registered in more than one row: rows, distinct rows and exact repeats."""
-    grouped = register.groupBy("cueanexo").agg(
+    grouped = repeated_rows(register, "cueanexo").groupBy("cueanexo").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(F.struct(*[c for c in register.columns if c != "cueanexo"])).alias("distinct_rows"),
         F.max("fecha_actualizacion").alias("latest_update"),

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..config import DEFAULTS, Settings
+from ..config import DEFAULTS, LEVEL_FLAGS, Settings
+from ..functions.codes import flag_set
 from ..functions.text import ratio
-from .normalise import employment_department_code
+from .normalise import employment_department_code, offered_levels, school_department_code
 from .reports import activity_prefix
 
 
@@ -46,15 +47,23 @@ def schools_by_sector(schools: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("schools"), F.count_distinct("school_id").alias("distinct_schools"))
 
 
-def level_counts_by_province(departments: DataFrame, schools: DataFrame, levels: DataFrame) -> DataFrame:
+def level_counts_by_province(departments: DataFrame, register: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Mainstream level rows and distinct schools per province and level.
 
-    Level rows and school rows are counted per school before they meet, so
-    the row count is the product of two counts, as a join of the rows gives.
+    A school's level rows count for each of its register rows.  Both are
+    counted per school in one pass over the register, so only these counts meet.
     """
-    per_level = levels.groupBy("school_id", "level").agg(F.count(F.lit(1)).alias("_levels"))
-    per_school = schools.groupBy("school_id", "department_id").agg(F.count(F.lit(1)).alias("_schools"))
-    pairs = per_level.join(per_school, "school_id")
+    levels = F.when(flag_set(settings.mainstream_flag), offered_levels())
+    counted = register.select(
+        F.col("cueanexo").alias("school_id"), school_department_code("codigo_localidad", settings).alias("department_id"),
+        *[F.coalesce(F.array_contains(levels, level), F.lit(False)).cast("int").alias(level) for _, level in LEVEL_FLAGS],
+    ).where("school_id is not null").groupBy("school_id", "department_id").agg(
+        F.count(F.lit(1)).alias("_schools"), *[F.sum(level).alias(level) for _, level in LEVEL_FLAGS])
+    schools = counted.groupBy("school_id").agg(
+        F.collect_list(F.struct("department_id", "_schools")).alias("_places"),
+        F.array(*[F.struct(F.lit(level).alias("level"), F.sum(level).alias("_levels")) for _, level in LEVEL_FLAGS]).alias("_offers"))
+    pairs = schools.select("school_id", "_offers", F.inline("_places")).select(
+        "school_id", "department_id", "_schools", F.inline("_offers")).where("_levels > 0")
     joined = pairs.join(departments.select("department_id", "province"), "department_id", "left")
     return joined.groupBy("province", "level").agg(
         F.sum(F.col("_levels") * F.col("_schools")).cast("long").alias("level_rows"),

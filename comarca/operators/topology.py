@@ -4,8 +4,8 @@ Both work on exploded vertices and edges, so the heavy steps are joins and
 aggregations that Spark partitions by grid cell or by edge:
 
 * Gap repair first adds to every edge the other features' vertices lying
-  within a tolerance of it (T-junctions), then snaps each vertex to the
-  smallest vertex of another feature within the tolerance.  Candidates come
+  within a tolerance of it (T-junctions), then groups vertices of different
+  features within the tolerance and gives each group one place.  Candidates come
   from equi-joins on grid cells of the tolerance's size, so a vertex only
   meets the vertices of its 3 x 3 neighbouring cells.  Vertices lie on a
   fixed lattice, so a cell holds a bounded number of distinct points per
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import shared_root
+from .corridors import smallest_reachable
 from .spatial import normalise_winding
 
 
@@ -101,31 +102,43 @@ def insert_junctions(points: DataFrame, tolerance: float, cell_factor: int = 16)
     return merged.select("in1", "part", "ring", (F.row_number().over(ordered) - 1).alias("idx"), "x", "y")
 
 
-def snap_points(points: DataFrame, tolerance: float) -> DataFrame:
-    """Move each vertex onto the smallest (x, then y) vertex of another feature within ``tolerance``.
+def _near_places(points: DataFrame, tolerance: float) -> DataFrame:
+    """(in1, other): each place with the nearest one that belongs to other features only, up to ``tolerance`` away.
 
-    Candidates come from an equi-join on grid cells of the tolerance's size.
-    Consecutive repeated points left by snapping are dropped.
+    Places are structs of x and y.  Candidates come from an equi-join on grid
+    cells of the tolerance's size.
     """
-    vertices = points.select("in1", "x", "y").distinct()
-    cells = vertices.select("*", *_cells(tolerance))
-    near = cells.select(
-        F.col("in1").alias("other"), F.col("x").alias("ox"), F.col("y").alias("oy"),
+    places = points.groupBy("x", "y").agg(F.collect_set("in1").alias("owners")).select("*", *_cells(tolerance))
+    near = places.select(
+        F.struct("x", "y").alias("other"), F.col("owners").alias("others"),
         F.inline(F.transform(_neighbourhood(), lambda o: F.struct((F.col("cx") + o["dx"]).alias("cx"),
                                                                   (F.col("cy") + o["dy"]).alias("cy")))))
-    pairs = cells.join(near, ["cx", "cy"]).where(
-        (F.col("other") != F.col("in1"))
-        & (F.hypot(F.col("ox") - F.col("x"), F.col("oy") - F.col("y")) <= F.lit(tolerance))
-        & ((F.col("ox") < F.col("x")) | ((F.col("ox") == F.col("x")) & (F.col("oy") < F.col("y")))))
-    targets = pairs.groupBy("in1", "x", "y").agg(
-        F.min(F.struct(F.col("ox").alias("x"), F.col("oy").alias("y"))).alias("t"))
-    moved = points.join(targets, ["in1", "x", "y"], "left").select(
-        "in1", "part", "ring", "idx", F.coalesce(F.col("t.x"), F.col("x")).alias("x"),
-        F.coalesce(F.col("t.y"), F.col("y")).alias("y"))
+    apart = F.hypot(F.col("other.x") - F.col("x"), F.col("other.y") - F.col("y"))
+    pairs = places.join(near, ["cx", "cy"]).where((apart <= tolerance) & ~F.arrays_overlap("owners", "others"))
+    return pairs.groupBy(F.struct("x", "y").alias("in1")).agg(F.min_by("other", F.struct(apart, "other")).alias("other"))
+
+
+def snap_points(points: DataFrame, tolerance: float) -> DataFrame:
+    """Give vertices of different features that lie within ``tolerance`` of each other one common place.
+
+    Each place is grouped with the nearest of another feature, and all that are
+    linked in this way move to the smallest (x, then y) of them.  That is
+    repeated until every pair of places so near belongs to one feature, whose
+    detail it is.  Consecutive repeated points left by snapping are dropped.
+    """
+    shared_root(points.sparkSession)
+    while True:
+        links = _near_places(points, tolerance).checkpoint()
+        if links.isEmpty():
+            break
+        nodes = links.select("in1").union(links.select("other")).distinct()
+        moves = smallest_reachable(nodes, links).select("in1.x", "in1.y", F.col("corridor").alias("to"))
+        points = points.join(moves, ["x", "y"], "left").select(
+            "in1", "part", "ring", "idx", F.coalesce("to.x", "x").alias("x"), F.coalesce("to.y", "y").alias("y")).checkpoint()
     in_ring = Window.partitionBy("in1", "part", "ring").orderBy("idx")
     repeated = F.coalesce((F.lag("x").over(in_ring) == F.col("x")) & (F.lag("y").over(in_ring) == F.col("y")),
                           F.lit(False))
-    return moved.withColumn("_repeated", repeated).where(~F.col("_repeated")).drop("_repeated")
+    return points.withColumn("_repeated", repeated).where(~F.col("_repeated")).drop("_repeated")
 
 
 def snap_vertices(outlines: DataFrame, tolerance: float, split_edges: bool = True) -> DataFrame:

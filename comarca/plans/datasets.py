@@ -127,7 +127,7 @@ def schools_by_sector(spark: SparkSession, folder: str, settings: Settings = DEF
 def level_counts_by_province(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Mainstream school levels per province and level."""
     t = _t(spark, folder, settings)
-    return summaries.level_counts_by_province(t.departments, t.schools, t.school_levels)
+    return summaries.level_counts_by_province(t.departments, t.school_register, settings)
 
 
 def province_department_counts(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULTS, Settings
 from ..functions.codes import code_prefix
-from ..operators import corridors, datasets, spatial, topology
+from ..operators import corridors, datasets, neighbourhoods, spatial, topology
 from ..sources.sinks import write_table
 from ..tables import RegionalTables
 from .common import output_path
@@ -101,3 +101,17 @@ def productive_corridors(spark: SparkSession, folder: str, tolerance: float = 40
     """Connected groups of neighbouring departments that each employ more than the average department."""
     return corridors.productive_corridors(
         reproject_outlines(spark, folder, settings), _t(spark, folder, settings).employment, tolerance)
+
+
+def employment_hot_spots(spark: SparkSession, folder: str, tolerance: float = 400.0,
+                         settings: Settings = DEFAULTS) -> DataFrame:
+    """Departments amid significant clusters of high employment, and those in productive deserts."""
+    return neighbourhoods.employment_hot_spots(
+        reproject_outlines(spark, folder, settings), _t(spark, folder, settings).employment, tolerance)
+
+
+def planning_regions(spark: SparkSession, folder: str, minimum: int = 20_000, tolerance: float = 400.0,
+                     settings: Settings = DEFAULTS) -> DataFrame:
+    """Neighbouring departments joined into regions with enough school-age population to plan schools for."""
+    return neighbourhoods.planning_regions(
+        reproject_outlines(spark, folder, settings), _t(spark, folder, settings).departments, minimum, tolerance)

@@ -154,3 +154,30 @@ def test_closing_gaps_only_moves_points_onto_input_vertices(spark, medium):
         for part in r["geometry"]:
             for ring in part:
                 assert set(_points(ring)) <= vertices and _points(ring)[0] == _points(ring)[-1]
+
+
+def test_a_chain_of_near_vertices_gets_one_place(spark):
+    """The middle vertex is near both others, which are too far from each other."""
+    def triangle(x, y, far):
+        return [[[(x, y), (x + far, y), (x, y + far), (x, y)]]]
+    rows = [("a", triangle(0, 0, -1)), ("b", triangle(0.003, 0, 1)), ("c", triangle(0.006, 0.001, 1.5))]
+    snapped = topology.snap_vertices(_features(spark, rows), 0.004, split_edges=False).collect()
+    assert {_points(row["geometry"][0][0])[0] for row in snapped} == {(0.0, 0.0)}
+
+
+def test_no_gap_is_left_between_vertices_of_neighbours(spark, medium):
+    places = {}
+    for row in jobs.close_boundary_gaps(spark, medium).collect():
+        for part in row["geometry"]:
+            for ring in part:
+                for place in _points(ring):
+                    places.setdefault(place, set()).add(row["in1"])
+    cells = {}
+    for x, y in places:
+        cells.setdefault((x // 0.004, y // 0.004), []).append((x, y))
+    for (x, y), owners in places.items():
+        for a in (-1, 0, 1):
+            for b in (-1, 0, 1):
+                for near in cells.get((x // 0.004 + a, y // 0.004 + b), ()):
+                    apart = ((near[0] - x) ** 2 + (near[1] - y) ** 2) ** 0.5
+                    assert near == (x, y) or apart > 0.004 or owners & places[near]
