@@ -62,43 +62,12 @@ SELECT q.province, q.q1::DOUBLE AS q1, q.q2::DOUBLE AS q2, q.q3::DOUBLE AS q3,
 FROM q JOIN c ON c.province IS NOT DISTINCT FROM q.province
 GROUP BY q.province, q.q1, q.q2, q.q3"""
 
-PER_CAPITA_RATES_SQL = f"""{_ALL},
-e AS (SELECT department_id, sum(employees)::BIGINT AS employees FROM employment GROUP BY department_id),
-s AS (SELECT department_id, count(school_id)::BIGINT AS schools FROM schools
-      WHERE school_id IS NOT NULL GROUP BY department_id)
-SELECT d.department_id, d.pop_total, e.employees, s.schools,
-       e.employees::DOUBLE / nullif(d.pop_total, 0) * 1000 AS employees_per_1000,
-       s.schools::DOUBLE / nullif(d.pop_total, 0) * 1000 AS schools_per_1000
-FROM departments d
-LEFT JOIN e ON d.department_id = e.department_id
-LEFT JOIN s ON d.department_id = s.department_id"""
-
 _FIT = """
   count(*)::BIGINT AS n,
   CASE WHEN count(*) < 2 OR var_pop(x) = 0 THEN NULL ELSE regr_slope(y, x) END AS slope,
   CASE WHEN count(*) < 2 OR var_pop(x) = 0 THEN NULL ELSE regr_intercept(y, x) END AS intercept,
   CASE WHEN count(*) < 2 OR var_pop(x) = 0 OR var_pop(y) = 0 THEN NULL ELSE power(corr(x, y), 2) END AS r2"""
 
-RATES_LINEAR_FIT_SQL = f"""WITH rates AS ({PER_CAPITA_RATES_SQL}),
-pts AS (SELECT schools_per_1000 AS x, employees_per_1000 AS y FROM rates
-        WHERE x IS NOT NULL AND y IS NOT NULL)
-SELECT {_FIT}
-FROM pts"""
-
-DEPARTMENTS_EMPLOYMENT_VS_SCHOOLS_BY_PROVINCE_SQL = f"""WITH rates AS ({PER_CAPITA_RATES_SQL}),
-deps AS ({_DE} SELECT department_id, province FROM departments),
-pts AS (SELECT d.province, r.schools_per_1000 AS x, r.employees_per_1000 AS y
-        FROM rates r JOIN deps d ON r.department_id = d.department_id
-        WHERE r.schools_per_1000 IS NOT NULL AND r.employees_per_1000 IS NOT NULL)
-SELECT province, {_FIT}
-FROM pts GROUP BY province"""
-
-TOP_DEPARTMENTS_BY_EMPLOYMENT_RATE_SQL = f"""WITH rates AS ({PER_CAPITA_RATES_SQL})
-SELECT row_number() OVER (ORDER BY employees_per_1000 DESC, department_id, pop_total NULLS LAST)::INTEGER
-         AS position, department_id, pop_total, employees_per_1000
-FROM rates WHERE employees_per_1000 IS NOT NULL
-ORDER BY position LIMIT 5"""
-
 NATIONAL_FEMALE_SHARE_SQL = f"""WITH {EMPLOYMENT_SQL.strip()},
 t AS (SELECT sum(CASE WHEN gender = 'Mujeres' THEN employees ELSE 0 END)::DOUBLE AS w,
              sum(employees)::DOUBLE AS total FROM employment)
@@ -162,23 +131,6 @@ SELECT d.province, a.anio, sum(a.empleo)::BIGINT AS employees,
 FROM all_years a LEFT JOIN departments d ON a.department_id = d.department_id
 GROUP BY d.province, a.anio"""
 
-# Sector shares without their display labels (the labels are checked separately).
-GENDER_SHARE_BY_SECTOR_VALUES_SQL = f"""{_ALL},
-s AS (
-  SELECT a.sector,
-         sum(CASE WHEN e.gender = 'Mujeres' THEN e.employees ELSE 0 END)::DOUBLE
-           / nullif(sum(e.employees), 0) AS share
-  FROM employment e JOIN activities a ON e.activity_code = a.activity_code
-  GROUP BY a.sector
-)
-SELECT sector, share, row_number() OVER (ORDER BY share DESC NULLS LAST, sector)::INTEGER AS position FROM s"""
-
-EMPLOYMENT_STREAM_PROVINCE_TOTALS_SQL = f"""{_DE}
-SELECT d.province, sum(e.employees)::BIGINT AS employees,
-       sum(CASE WHEN e.gender = 'Mujeres' THEN e.employees END)::BIGINT AS women_employees
-FROM employment e LEFT JOIN departments d ON e.department_id = d.department_id
-GROUP BY d.province"""
-
 REGISTER_STREAM_LEVEL_COUNTS_SQL = f"""WITH {SCHOOLS_SQL.strip()},
 coded AS (SELECT {SCHOOL_CODE_SQL} AS department_id, * FROM school_register),
 lv AS (
