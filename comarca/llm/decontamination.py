@@ -23,12 +23,13 @@ import ahocorasick
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .components import cut
 from .textwise import add_columns
 
 #: Edits allowed per character of an item.
 EDIT_RATE = 0.1
-#: Items under this many characters may have half as many edits.
-SHORT_ITEM = 40
+#: Items under this many characters may have fewer edits, in proportion to what they lack.
+FULL_BUDGET = 80
 #: Characters of items that are searched in one pass over the documents.
 PASS_CHARACTERS = 2_000_000
 
@@ -43,9 +44,17 @@ def plain(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
-def allowed_edits(size: int, edit_rate: float = EDIT_RATE) -> int:
+def allowed_edits(size: int, edit_rate: float = EDIT_RATE, full_budget: int = FULL_BUDGET) -> int:
     """The edits with which an item of this many characters still counts as found."""
-    return int(size * edit_rate) if size >= SHORT_ITEM else int(size * edit_rate) // 2
+    return int(size * edit_rate * min(1.0, size / full_budget))
+
+
+def character_places(text: str) -> dict[str, int]:
+    """For each character the bits of its places in a text."""
+    places: dict[str, int] = {}
+    for at, character in enumerate(text):
+        places[character] = places.get(character, 0) | 1 << at
+    return places
 
 
 def whole_words(text: str, start: int, end: int) -> bool:
@@ -80,14 +89,14 @@ def edit_search(pattern: str, masks: dict[str, int], text: str) -> tuple[int, in
 class ItemFinder:
     """Searches texts for all given items at once."""
 
-    def __init__(self, items: Iterable[tuple[object, str]], edit_rate: float = EDIT_RATE):
+    def __init__(self, items: Iterable[tuple[object, str]], edit_rate: float = EDIT_RATE, full_budget: int = FULL_BUDGET):
         self.items = [(name, plain(text)) for name, text in items]
         self.items = [(name, text) for name, text in self.items if text]
         self.cuts: list[list[int]] = []
         self._masks: dict[tuple[int, int, int], dict[str, int]] = {}
         self.pieces = ahocorasick.Automaton()
         for number, (_, text) in enumerate(self.items):
-            count = allowed_edits(len(text), edit_rate) + 1
+            count = allowed_edits(len(text), edit_rate, full_budget) + 1
             cuts = [len(text) * piece // count for piece in range(count + 1)]
             self.cuts.append(cuts)
             for piece, (start, end) in enumerate(zip(cuts, cuts[1:])):
@@ -115,7 +124,7 @@ class ItemFinder:
         """The match of a whole item around an unchanged piece; ``origin`` is where the item would start."""
         cuts, pattern = self.cuts[number], self.items[number][1]
         count = len(cuts) - 1
-        if count == 1 and len(pattern) < SHORT_ITEM and not whole_words(text, origin, origin + len(pattern)):
+        if count == 1 and not whole_words(text, origin, origin + len(pattern)):
             return None
         width, found = 1, (0, len(pattern))
         start, slack = origin, 0
@@ -132,16 +141,17 @@ class ItemFinder:
             if found[0] > slack:
                 return None
         end = start + found[1]
-        return found[0], max(0, end - len(pattern)), end
+        if not found[0]:
+            return 0, end - len(pattern), end
+        # the match begins where the item, read backwards from the match's end, is found again
+        before, backwards = text[max(0, end - len(pattern) - found[0]) : end][::-1], pattern[::-1]
+        return found[0], end - edit_search(backwards, character_places(backwards), before)[1], end
 
     def _places(self, number: int, start: int, end: int) -> dict[str, int]:
         """The bits of each character's places in a part of an item."""
         key = (number, start, end)
         if key not in self._masks:
-            places: dict[str, int] = {}
-            for at, character in enumerate(self.items[number][1][start:end]):
-                places[character] = places.get(character, 0) | 1 << at
-            self._masks[key] = places
+            self._masks[key] = character_places(self.items[number][1][start:end])
         return self._masks[key]
 
 
@@ -153,6 +163,7 @@ def mark_items(
     item_key: str = "item_id",
     item_text: str = "text",
     edit_rate: float = EDIT_RATE,
+    full_budget: int = FULL_BUDGET,
     drop: Sequence[str] = (),
 ) -> DataFrame:
     """Every row with ``found``: the items that its text contains with few edits.
@@ -160,7 +171,8 @@ def mark_items(
     Each has ``item``, ``distance`` (edits), ``start`` and ``end`` (of the best
     occurrence, in characters of the lower-cased text with single spaces). Items
     are read in parts of about ``PASS_CHARACTERS`` characters, each searched in
-    one pass over all documents, so memory doesn't grow with either table. NULL
+    one pass over all documents, which are stored in between, so a task's memory
+    doesn't grow with either table. Of equally close occurrences the first counts. NULL
     and empty texts contain nothing, and NULL and empty items are in no text; all
     others are searched, see :func:`allowed_edits`. Repeated items count once and
     repeated rows stay repeated. Nothing is shuffled.
@@ -176,12 +188,13 @@ def mark_items(
         chosen = [(row.item, row.text) for row in wanted.where(part == number).distinct().collect()]
 
         def prepare():
-            find = ItemFinder(chosen, edit_rate).find
+            find = ItemFinder(chosen, edit_rate, full_budget).find
             fields = ("item", "distance", "start", "end")
             return lambda texts: [[[dict(zip(fields, match)) for match in find(text)] for text in texts]]
 
         last = number == passes - 1
-        return add_columns(rows, text, f"_found{number} {matches}", prepare, drop=drop if last else ())
+        marked = add_columns(rows, text, f"_found{number} {matches}", prepare, drop=drop if last else ())
+        return marked if last else cut(marked)  # so that a task only ever holds one part
 
     marked = reduce(search, range(passes), documents)
     parts = [f"_found{number}" for number in range(passes)]

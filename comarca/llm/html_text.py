@@ -2,11 +2,12 @@
 
 Every paragraph gives points for its length and its commas to the elements
 around it; an element loses points by the share of its text that is linked. The
-best element and those of its siblings that score alike hold the article.
+best element and those of its siblings that aren't mostly links hold the article.
 Elements that serve the page rather than the article, told by their tag, role or
 class, count for nothing and are left out wherever they stand. Names can mislead,
 and some pages are one large form: what surrounds the article or most of the
-page's text stays.
+page's text stays. So do an article's own header, if it has a heading, and parts
+of an article whose name only begins like that of a menu or notice.
 """
 
 from __future__ import annotations
@@ -45,6 +46,11 @@ PAGE_WORDS = (
     r"|cookies?|gdpr|consent|notices?|notification|alert|popup|modal|overlay|newsletter|subscribe|signup|login"
     r"|shar(?:e|ing)|social|related|recommended|widget|pagination|pager|skip"
 )
+#: What may follow them in such a name and leaves no doubt.
+LAYOUT_WORDS = (
+    r"left|right|top|bottom|main|primary|secondary|inner|outer|content|container|wrapper|wrap|box|block|bar|area|section|panel"
+    r"|list|items?|links?|buttons?|icons?|text|title|message|unit|slot|image"
+)
 DISCUSSION_WORDS = r"comments?|commentlist|disqus|respond|repl(?:y|ies)|discussion"
 ARTICLE_WORDS = r"article|articlebody|content|entry|main|post|story|text|body|prose"
 
@@ -54,6 +60,9 @@ _token = re.compile(
     re.I | re.S,
 ).finditer
 _attribute = re.compile(r"""([^\s"'=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+)))?""")
+_whole_page_part = re.compile(
+    rf"hidden|(?:(?!has|with|no)[a-z]+[-_])?(?:{PAGE_WORDS})(?:[-_](?:{PAGE_WORDS}|{LAYOUT_WORDS}|\d+))*", re.I
+).fullmatch
 _page_part = re.compile(rf"hidden|(?:(?!has|with|no)[a-z]+[-_])?(?:{PAGE_WORDS})(?:[-_][a-z0-9_-]*)?", re.I).fullmatch
 _discussion_part = re.compile(rf"(?:(?!has|with|no)[a-z]+[-_])?(?:{DISCUSSION_WORDS})(?:[-_][a-z0-9_-]*)?", re.I).fullmatch
 _article_part = re.compile(rf"(?:[a-z]+[-_])*(?:{ARTICLE_WORDS})(?:[-_][a-z0-9_-]*)?", re.I).fullmatch
@@ -63,7 +72,8 @@ PARAGRAPH = 25
 #: Points of elements that name themselves the article.
 NAMED = 25
 #: Ways to be left out: for certain, or unless the article is inside. Discussions are often longer than their article.
-CERTAIN, PAGE, DISCUSSION = 1, 2, 3
+#: Inside an article, doubtful elements go if they are mostly links, and headers if they have no heading.
+CERTAIN, PAGE, DISCUSSION, DOUBTFUL, HEADER = 1, 2, 3, 4, 5
 
 
 class _Element:
@@ -74,11 +84,11 @@ class _Element:
         self.length = self.linked = 0
 
 
-def _judge(tag: str, attributes: str) -> tuple[int, float]:
-    """Whether and how an element is left out, and the points that its names give."""
+def _judge(tag: str, attributes: str, inside: bool) -> tuple[int, float]:
+    """Whether and how an element, perhaps inside an article, is left out, and the points that its names give."""
     out, points = 0, NAMED if tag in ("article", "main") else 0
     if tag in LEFT_OUT:
-        out = PAGE if tag in ("form", "fieldset") else CERTAIN
+        out = PAGE if tag in ("form", "fieldset") else HEADER if tag == "header" and inside else CERTAIN
     if attributes and out != CERTAIN:
         for name, *values in _attribute.findall(attributes):
             name, value = name.lower(), "".join(values)
@@ -92,7 +102,8 @@ def _judge(tag: str, attributes: str) -> tuple[int, float]:
             elif name in ("class", "id"):
                 words = value.split()
                 if tag not in ("html", "body", "main", "article"):
-                    out = out or DISCUSSION * any(map(_discussion_part, words)) or PAGE * any(map(_page_part, words))
+                    sure = PAGE * any(map(_page_part if not inside else _whole_page_part, words))
+                    out = out or DISCUSSION * any(map(_discussion_part, words)) or sure or DOUBTFUL * any(map(_page_part, words))
                 elif tag == "article" and any(re.match("comment|reply|ad", word, re.I) for word in words):
                     out = out or DISCUSSION
                 points += NAMED * any(map(_article_part, words))
@@ -136,7 +147,7 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[int, str]]]:
         elif tag in BLOCKS and not match[1]:
             if tag in ITEMS:
                 same, around = ITEMS[tag].split(), LISTS[tag].split()
-                for depth in range(len(stack) - 1, max(0, len(stack) - 40), -1):
+                for depth in range(len(stack) - 1, 0, -1) if any(opened[other] > 0 for other in same) else ():
                     if elements[stack[depth]].tag in around:
                         break
                     if elements[stack[depth]].tag in same:
@@ -147,7 +158,7 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[int, str]]]:
             if link > len(stack):
                 link = 0
             texts.append((stack[-1], " "))
-            out, points = _judge(tag, match[3])
+            out, points = _judge(tag, match[3], opened["article"] > 0)
             if tag in EMPTY or match[3].endswith("/") and tag not in BLOCKS:
                 continue
             elements.append(_Element(tag, stack[-1], out, points))
@@ -175,6 +186,17 @@ def _leave_out(elements: list[_Element], commas: list[int]) -> None:
     Those around the largest article stay, and those that hold most of the page's
     text, discussions not counted. A discussion stays if hardly anything else would.
     """
+    size, linked, headed = ([getattr(element, name) for element in elements] for name in ("length", "linked", "tag"))
+    headed = [tag[0] == "h" and tag[1:].isdigit() for tag in headed]
+    for number in range(len(elements) - 1, 0, -1):
+        element, parent = elements[number], elements[number].parent
+        if element.out == DOUBTFUL:
+            element.out = PAGE if 2 * linked[number] > size[number] else 0
+        elif element.out == HEADER:
+            element.out = 0 if headed[number] else CERTAIN
+        size[parent] += size[number]
+        linked[parent] += linked[number]
+        headed[parent] = headed[parent] or headed[number]
     own = [
         _paragraph_points(element, count) * (1 - element.linked / element.length) if element.length else 0.0
         for element, count in zip(elements, commas)
@@ -252,8 +274,8 @@ def main_text(html: str | None) -> str:
             best
             and number != best
             and element.parent == elements[best].parent
-            and elements[best].tag not in ("article", "main")
-            and (score[number] >= max(10, score[best] / 5) or element.tag in ("p", "h1", "h2") and score[best] and not linked[number])
+            and (elements[best].tag not in ("article", "main") or element.tag == elements[best].tag)
+            and 2 * linked[number] <= total[number]
         )
         chosen[number] = not element.out and (number == best or beside or number > 0 and chosen[element.parent])
     return " ".join("".join(text for number, text in texts if chosen[number]).split())

@@ -23,6 +23,10 @@ from .textwise import add_columns
 UNDETERMINED = "und"
 #: Documents per language that a model is fitted on, those with the smallest hash of their key.
 SAMPLE_PER_LANGUAGE = 250
+#: Characters of all these documents together. Where they are longer, each is learned from up to an equal share.
+SAMPLE_CHARACTERS = 20_000_000
+#: Groups of a language's keys that are numbered side by side.
+KEY_GROUPS = 8
 #: Passes over the sample, and the size of its steps.
 EPOCHS, STEP = 6, 0.5
 #: Words in a row for forward-backward; longer texts continue in the next row.
@@ -247,20 +251,25 @@ def fit_on_documents(
     text: str = "text",
     language: str = "lang",
     per_language: int = SAMPLE_PER_LANGUAGE,
+    characters: int = SAMPLE_CHARACTERS,
 ) -> LanguageModel:
-    """Fit a field on whole documents with a known language that are not held out.
+    """Fit a field on documents with a known language that are not held out.
 
     At most ``per_language`` keys of each language are used, those whose hash is
-    smallest; this sample is all that reaches the driver.
+    smallest, and at most ``characters`` of their texts together, however many
+    languages there are; this sample is all that reaches the driver.
     """
     known = documents.select(
         F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"), F.col(f"`{language}`").alias("language")
     ).where(~held_out(key) & F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    order = Window.partitionBy("language").orderBy(F.xxhash64("key"), "key")
-    first = known.select("key", "language").distinct().withColumn("place", F.row_number().over(order))
-    keys = [row.key for row in first.where(F.col("place") <= per_language).select("key").distinct().collect()]
+    first = known.select("key", "language", F.xxhash64("key").alias("hash")).distinct()
+    for group in ([F.pmod("hash", F.lit(KEY_GROUPS))], []):  # the first of each group, then of the language
+        order = Window.partitionBy("language", *group).orderBy("hash", "key")
+        first = first.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
+    keys = [row.key for row in first.select("key").distinct().collect()]
     # a key may repeat on very many rows: one text stands for all of them
-    rows = known.where(F.col("key").isin(keys)).groupBy("key", "language").agg(F.min("text").alias("text")).collect()
+    text = F.left(F.min("text"), F.lit(characters // max(1, len(keys))))
+    rows = known.where(F.col("key").isin(keys)).groupBy("key", "language").agg(text.alias("text")).collect()
     rows.sort(key=lambda row: (zlib.crc32(str(row.key).encode()), row.language, row.text))
     return fit([row.text for row in rows], [row.language for row in rows])
 

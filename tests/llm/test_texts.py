@@ -296,3 +296,66 @@ def test_every_query_runs_on_odd_tables(spark, odd):
     ):
         found = job(spark, odd)
         assert found.count() == queries.table(spark, odd, "documents").count() or job is queries.leaked_benchmark_items
+
+
+def test_short_parts_of_an_article_stay():
+    text, kept = f"<p>{PARAGRAPH}</p>" * 3, (PARAGRAPH * 3).strip()
+    named = "<div class='side-effects'>A</div><div class='notice-period'>B</div><p id='social-history'>C</p><p id='alert-levels'>D</p>"
+    pages = {
+        f"<div><section><h2>Head</h2><p>Short.</p></section><section>{text}</section></div>": f"Head Short. {kept}",
+        f"<div><div>{text}</div><ul><li>one<li>two</ul><ul><li><a href=x>More pages</a></ul></div>": f"{kept} one two",
+        f"<article>{text}</article><article><p>Short.</p></article>": f"{kept} Short.",
+        f"<article>{text}{named}<div class='social-links'>X</div><p class='menu-extra'><a href=x>X</a></p></article>": f"{kept} A B C D",
+        f"<header><h1>Site</h1></header><article><header><h1>Head</h1></header>{text}<header>X</header></article>": f"Head {kept}",
+    }
+    for page, expected in pages.items():
+        assert html_text.main_text(f"<body><nav>Home</nav>{page}<footer>{PARAGRAPH}</footer>") == expected, page
+
+
+def whole_distance(first, second):
+    """Fewest edits that turn one text into the other."""
+    row = list(range(len(second) + 1))
+    for number, character in enumerate(first, 1):
+        new = [number]
+        for at, other in enumerate(second, 1):
+            new.append(min(row[at] + 1, new[-1] + 1, row[at - 1] + (character != other)))
+        row = new
+    return row[-1]
+
+
+def test_places_of_edited_items_are_those_of_the_closest_part():
+    """Made-up items with letters missing, added and changed near their start."""
+    rng = random.Random(9)
+    for _ in range(60):
+        item = "".join(rng.choices("abcdefghij", k=90))
+        edited = [*item]
+        for _ in range(rng.randint(0, 4)):
+            at = rng.randrange(1, 12)
+            edited[at : at + rng.randint(0, 1)] = rng.choices("xyz", k=rng.randint(0, 1))
+        before = "".join(rng.choices("klm", k=30))
+        text = before + "".join(edited) + "klm" * 9
+        ((_, edits, start, end),) = decontamination.ItemFinder([(1, item)]).find(text)
+        assert edits == distance(item, text) == whole_distance(item, text[start:end])
+
+
+def test_edit_budgets_grow_without_a_jump():
+    budgets = [decontamination.allowed_edits(size) for size in range(300)]
+    assert all(0 <= after - before <= 1 for before, after in zip(budgets, budgets[1:])) and budgets[299] == 29
+
+
+def test_a_benchmark_in_parts_finds_what_one_search_finds(spark, monkeypatch):
+    rng = random.Random(2)
+    items = [(at, " ".join(rng.choices("the of cat runs fast over green hill".split(), k=25))) for at in range(12)]
+    documents = spark.createDataFrame([(at, f"so {text} end", "x") for at, text in items] + [(99, None, "x")], SCHEMA)
+    wanted = spark.createDataFrame(items, "item_id int, text string")
+    whole = sorted(map(tuple, decontamination.find_items(documents, wanted).collect()))
+    monkeypatch.setattr(decontamination, "PASS_CHARACTERS", 500)
+    assert sorted(map(tuple, decontamination.find_items(documents, wanted).collect())) == whole and len(whole) >= 12
+
+
+def test_languages_are_learned_from_a_bounded_number_of_characters(spark, monkeypatch):
+    rows = [(at, "the cat sat on the mat " * 500, "en") for at in (0, 1, 3)] + [(4, "le chat est sur la table " * 500, "fr")]
+    learned = []
+    monkeypatch.setattr(language, "fit", lambda texts, labels: learned.extend(texts))
+    language.fit_on_documents(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), characters=1000)
+    assert learned and sum(map(len, learned)) <= 1000
