@@ -88,7 +88,8 @@ def _packed(documents: DataFrame) -> DataFrame:
             texts = [pack(text or b"") for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary())], names=["key", "text"])
 
-    return documents.mapInArrow(packed, documents.schema)
+    # every later join asks for named keys; said here, all of them share one exchange of the texts
+    return documents.mapInArrow(packed, documents.schema).where("key is not null")
 
 
 def _unpacked(texts: pa.Array) -> list[bytes]:
@@ -301,6 +302,8 @@ def remove_repeated_passages(
 
     kind = rows.schema["key"].dataType.simpleString()
     joined = named.join(phrases, "key", "left").join(more, "key", "left").select("key", "text", "phrases", "more")
-    joined = joined.unionByName(_packed(rows.where("key is null")), allowMissingColumns=True)
     found = joined.mapInArrow(removed, f"key {kind}, n_words bigint, n_removed bigint, kept string")
-    return found.withColumnRenamed("key", key)
+    words = F.filter(F.split(F.coalesce(F.col("text").cast("string"), F.lit("")), r"[ \t-\r]+"), lambda word: word != "")
+    unnamed = rows.where("key is null").select(
+        "key", F.size(words).cast("bigint").alias("n_words"), F.lit(0).cast("bigint").alias("n_removed"), F.array_join(words, " ").alias("kept"))
+    return found.unionByName(unnamed).withColumnRenamed("key", key)
