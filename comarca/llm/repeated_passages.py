@@ -125,7 +125,7 @@ def first_phrases(documents: DataFrame, marks: DataFrame, marked: Callable[[Wind
     ``documents`` has packed texts, ``marks`` the (mark, key) to look at, and
     ``marked`` says which of its hashes is a window's mark.
     """
-    homes = marks.groupBy("mark").agg(F.min("key").alias("key"), F.max("key").alias("last")).where("key < last")
+    homes = marks.groupBy("mark").agg(F.min("key").alias("key"), F.count(F.lit(1)).alias("times")).where("times > 1")
     wanted = homes.groupBy("key").agg(F.collect_list("mark").alias("marks"))
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
