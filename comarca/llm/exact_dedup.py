@@ -70,9 +70,12 @@ def drop_copies(documents: DataFrame, *, key: str = "doc_id", text: str = "text"
     """Whole rows, one for each different text: the one with the largest key.
 
     Same rules as :func:`find_copies`; among rows that repeat the key, one whose
-    other columns sort last stays. Each task first drops the copies it holds.
+    other columns sort last stays; columns with maps have no order and don't
+    count. Each task first drops the copies it holds.
     """
+    ordered = [f"row.`{f.name}`" for f in documents.schema if "map<" not in f.dataType.simpleString()]
+    whole = F.col("row") if len(ordered) == len(documents.columns) else F.struct(*ordered)
     rows = documents.select(F.struct("*").alias("row"))
     same = folded(F.col(f"row.`{text}`"))
-    order = Window.partitionBy(content_hash(same), same).orderBy(F.col(f"row.`{key}`").desc(), F.col("row").desc())
+    order = Window.partitionBy(content_hash(same), same).orderBy(F.col(f"row.`{key}`").desc(), whole.desc())
     return rows.withColumn("place", F.row_number().over(order)).where("place = 1").select("row.*")

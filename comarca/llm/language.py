@@ -29,7 +29,7 @@ SAMPLE_CHARACTERS = 20_000_000
 KEY_GROUPS = 8
 #: Passes over the sample, and the size of its steps.
 EPOCHS, STEP = 6, 0.5
-#: Words in a row for forward-backward; longer texts continue in the next row.
+#: Words in a row for forward-backward; longer texts continue in the next row, which takes over what is known.
 ROW = 64
 #: Size of the feature table.
 FEATURES = 1 << 16
@@ -95,21 +95,55 @@ class Words:
         return (np.cumsum(needed) - needed)[self.text] + within // ROW, within % ROW, int(needed.sum())
 
 
-def marginals(scores: np.ndarray, there: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _messages(
+    local: np.ndarray, there: np.ndarray, step: np.ndarray, goes_on: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """What the rows before and after say about the first and the last word of each row.
+
+    ``goes_on`` marks the rows whose text continues in the next one. Each row is
+    first summed up as one matrix from its first word's language to its last
+    word's, so that a long text takes one short step for each row.
+    """
+    before, after = np.ones_like(local[:, 0]), np.ones_like(local[:, 0])
+    joined = np.flatnonzero(goes_on | np.append(False, goes_on[:-1]))
+    across = np.eye(len(step)) * local[joined, 0, None]
+    for at in range(1, local.shape[1]):
+        further = across @ step * local[joined, at, None]
+        further /= further.sum(axis=(1, 2), keepdims=True)
+        across = np.where(there[joined, at, None, None], further, across)
+    whole = dict(zip(joined.tolist(), across))
+    borders = np.flatnonzero(goes_on).tolist()
+    for row in borders:
+        value = before[row] @ whole[row] @ step
+        before[row + 1] = value / value.sum()
+    for row in reversed(borders):
+        value = step @ (whole[row + 1] @ after[row + 1])
+        after[row] = value / value.sum()
+    return before, after
+
+
+def marginals(
+    scores: np.ndarray, there: np.ndarray, transitions: np.ndarray, goes_on: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Forward-backward over rows of words: each word's probabilities, and summed expected transitions.
 
     ``scores`` is (rows, words, languages); ``there`` marks the words that
-    exist, which come first in their row.
+    exist, which come first in their row; ``goes_on`` marks full rows that the
+    next one continues. The transitions are those inside rows.
     """
     local = np.exp(scores - scores.max(axis=2, keepdims=True)).astype(np.float64)
     step = np.exp(transitions)
     size = scores.shape[1]
     ahead = np.empty_like(local)
-    ahead[:, 0] = local[:, 0] / local[:, 0].sum(axis=1, keepdims=True)
+    ahead[:, 0] = local[:, 0]
+    back = np.ones_like(local)
+    if goes_on is not None and goes_on.any():
+        before, back[:, -1] = _messages(local, there, step, goes_on)
+        ahead[:, 0] *= before
+    ahead[:, 0] /= ahead[:, 0].sum(axis=1, keepdims=True)
     for at in range(1, size):
         value = (ahead[:, at - 1] @ step) * local[:, at]
         ahead[:, at] = value / value.sum(axis=1, keepdims=True)
-    back = np.ones_like(local)
     moved = np.zeros_like(step)
     for at in range(size - 1, 0, -1):
         arriving = local[:, at] * back[:, at]
@@ -137,7 +171,11 @@ class LanguageModel:
         scores = np.zeros((count, ROW, len(self.languages)), np.float32)
         there = np.zeros((count, ROW), bool)
         scores[row, column], there[row, column] = words.scores(self.weights), True
-        return words, marginals(scores, there, self.transitions)[0][row, column] if count else scores[:0, 0]
+        if not count:
+            return words, scores[:0, 0]
+        text = words.text[column == 0]  # of each row
+        goes_on = np.append(text[1:] == text[:-1], False)
+        return words, marginals(scores, there, self.transitions, goes_on)[0][row, column]
 
     def identify(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """(language, score) of each text; the score is its words' mean probability."""
@@ -280,8 +318,9 @@ def identify_languages(
     """Every row with ``lang_pred`` and ``score`` (0 to 1), told from its text alone.
 
     NULL texts and texts without a letter are ``und`` with score 0. Whole texts
-    are read. Columns of the same names are replaced, all others but those in
-    ``drop`` stay, and repeated rows stay repeated. Nothing is shuffled.
+    are read; of equally likely languages the first by name wins. Columns of the
+    same names are replaced, all others but those in ``drop`` stay, and repeated
+    rows stay repeated. Nothing is shuffled.
     """
     return add_columns(
         documents, text, "lang_pred string, score double", lambda: lambda texts: zip(*model.identify(texts)), drop=drop

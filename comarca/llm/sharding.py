@@ -63,17 +63,20 @@ def place_rows(rows: DataFrame, key: str, shards: int) -> DataFrame:
     is the shard the row would have if one more were appended. Rows that are
     equal in all columns are counted before they are shuffled and take
     neighbouring slots, so a key that holds much of the table costs one row per
-    task. Columns must be comparable; those named like the three new ones or
-    starting with ``_`` are replaced. An empty table stays empty.
+    task. Columns must be comparable; those named like the three new ones, in
+    any case, are replaced. An empty table stays empty.
     """
-    own = [c for c in rows.columns if c not in ("shard", "slot", "grown_shard") and c[0] != "_"]
-    names = [F.col(f"`{c}`") for c in own]
+    own = [c for c in rows.columns if c.lower() not in ("shard", "slot", "grown_shard")]
+    # numbered names, so that no column of the table clashes with those added on the way
+    names = [F.col(f"own{number}") for number in range(len(own))]
+    held = dict(zip(own, names))[key]
     counted = (
-        rows.groupBy(*names)
+        rows.select(*[F.col(f"`{c}`").alias(f"own{number}") for number, c in enumerate(own)])
+        .groupBy(*names)
         .agg(F.count(F.lit(1)).alias("_copies"))
         .withColumns({
-            "shard": jump_shard(F.col(f"`{key}`"), shards),
-            "grown_shard": jump_shard(F.col(f"`{key}`"), shards + 1),
+            "shard": jump_shard(held, shards),
+            "grown_shard": jump_shard(held, shards + 1),
             "_group": F.pmod(F.xxhash64(*names), F.lit(SLOT_GROUPS)).cast("int"),
         })
     )
@@ -89,7 +92,10 @@ def place_rows(rows: DataFrame, key: str, shards: int) -> DataFrame:
     within = Window.partitionBy("shard", "_group").orderBy(*names).rowsBetween(*before)
     numbered = counted.withColumn("_offset", F.coalesce(F.sum("_copies").over(within), F.lit(0)))
     return expand_copies(numbered.join(groups, ["shard", "_group"]), "_copies", "_copy").select(
-        *names, "shard", (F.col("_start") + F.col("_offset") + F.col("_copy")).alias("slot"), "grown_shard"
+        *[name.alias(c) for c, name in zip(own, names)],
+        "shard",
+        (F.col("_start") + F.col("_offset") + F.col("_copy")).alias("slot"),
+        "grown_shard",
     )
 
 

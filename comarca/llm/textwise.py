@@ -18,13 +18,14 @@ Compute = Callable[[list[str | None]], Sequence[Sequence]]
 def add_columns(
     rows: DataFrame, text: str, new: str, prepare: Callable[[], Compute], *, drop: Sequence[str] = ()
 ) -> DataFrame:
-    """The rows with the columns that ``new`` declares, in place of any that have these names.
+    """The rows with the columns that ``new`` declares, in place of any that have these names in any case.
 
     ``prepare`` is called once per task and returns a function from a list of
     texts to the new columns' values. Columns in ``drop`` are not returned.
     """
     added = StructType.fromDDL(new)
-    kept = [field for field in rows.schema if field.name not in (*added.names, *drop)]
+    replaced = {name.lower() for name in added.names}
+    kept = [field for field in rows.schema if field.name.lower() not in replaced and field.name not in drop]
     source = rows.select(*[f"`{field.name}`" for field in kept], f"`{text}`")
     types = [to_arrow_type(field.dataType) for field in added]
     names = [*(field.name for field in kept), *added.names]
