@@ -50,12 +50,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, each written below the shared folder and read again."""
+def run(spark: SparkSession, sf_dir: str, keep_stages: bool = False) -> DataFrame:
+    """Apply all stages to the folder's documents, each written below the shared folder and read again.
+
+    What a stage wrote is removed once the next one is written, so that at most
+    two copies of the corpus are stored; ``keep_stages`` keeps them all.
+    """
     folder = f"{shared_root(spark)}/corpus-{uuid.uuid4().hex}"
-    docs = table(spark, sf_dir, "documents")
+    docs, read = table(spark, sf_dir, "documents"), None
     for number, (name, stage) in enumerate(STAGES):
         path = f"{folder}/{number}-{name}"
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if read and not keep_stages:
+            written = spark._jvm.org.apache.hadoop.fs.Path(read)
+            written.getFileSystem(spark._jsc.hadoopConfiguration()).delete(written, True)
+        read = path
     return docs
