@@ -5,9 +5,12 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from pathlib import Path
 
+from pyspark import SparkFiles
 from pyspark.sql import functions as F
 
+from comarca.operators import dependencies
 from comarca.operators.dependencies import column_dependencies
 from comarca.operators.linkage import locality_code_suggestions
 from comarca.operators.quality import key_violations_of, repeated_rows
@@ -48,6 +51,28 @@ def test_dependencies_equal_a_search_of_all_sets(spark):
     assert column_dependencies(table.limit(0), columns).count() == 0
 
 
+def test_dependencies_are_the_same_when_counted_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(dependencies, "ROWS_AT_ONCE", 0)
+    monkeypatch.setattr(dependencies, "ROWS_TOGETHER", 100)
+    rng = random.Random(7)
+    rows = [(key := rng.randrange(150), key % 7 if rng.random() > 0.03 else 9, rng.choice("xyz"), key // 50) for _ in range(600)]
+    columns = ["key", "rest", "letter", "part"]
+    table = spark.createDataFrame(rows, "key int, rest int, letter string, part int")
+    for tolerated in (0, 0.02, 0.05):
+        found = column_dependencies(table, columns, [], tolerated).collect()
+        assert {(tuple(row.determinants), row.column_name, row.exceptions) for row in found} == all_rules(rows, columns, [], tolerated)
+
+
+def test_the_search_for_dependencies_leaves_no_files(spark):
+    def exchanged():
+        return {path for path in Path(SparkFiles.getRootDirectory()).parents[1].glob("blockmgr-*/*/shuffle_*") if path.exists()}
+
+    table = spark.range(20_000).selectExpr("id", "id % 5000 as a", "hash(id) % 100 as b", "id % 50 as c")
+    before = exchanged()
+    column_dependencies(table, table.columns)
+    assert not exchanged() - before
+
+
 def test_dependencies_of_the_raw_tables(spark, small):
     found = {(row.table_name, tuple(row.determinants), row.column_name) for row in quality.column_dependencies(spark, small).collect()}
     assert ("activity_catalogue", ("clae6",), "clae2") in found and ("employment_records", ("in_departamentos",), "provincia_id") in found
