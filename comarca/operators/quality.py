register_duplicate_rows: shuffle a digest of a row's texts, not the texts

Symptom: Finding schools with several register rows moved far more data between tasks than the register takes on disk.
Evidence: 1.4 million register rows (71 MB) wrote 277 MB of shuffle; 259 MB of it were whole rows on their way to the join with the repeated school numbers.
Fix: The texts of a row become one SHA-256 digest before that join. Each text goes in with its length and NULL has a mark of its own, so rows count as equal exactly when they were before.
Effect: at 1 GB of input CPU 294 -> 334 s, shuffle 2.76 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 1144 -> 1186 s, shuffle 16.77 -> 5.03 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 4.84 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 350 -> 274 s, shuffle 2.74 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -8,7 +8,7 @@ million times costs one row per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULTS, OFFER_FLAGS, Settings
@@ -101,11 +101,22 @@ def uncatalogued_activities(employment: DataFrame, activities: DataFrame) -> Dat
     return counted.join(activities.select("activity_code").distinct(), "activity_code", "left_anti")
 
 
+def texts_digest(columns: list[str]) -> Column:
+    """SHA-256 of several text columns; each text goes in with its length, so that only equal columns agree."""
+    texts = [F.concat(F.octet_length(c).cast("string"), F.lit(":"), F.col(c)) for c in columns]
+    return F.unhex(F.sha2(F.concat(*[F.coalesce(text, F.lit("-")) for text in texts]), 256))
+
+
 def register_duplicate_rows(register: DataFrame) -> DataFrame:
-    """Schools registered in more than one row: rows, distinct rows and exact repeats."""
-    grouped = repeated_rows(register, "cueanexo").groupBy("cueanexo").agg(
+    """Schools registered in more than one row: rows, distinct rows and exact repeats.
+
+    Rows are compared by a digest of their texts, which is all of the texts that is shuffled.
+    """
+    texts = [name for name, kind in register.dtypes if kind == "string" and name != "cueanexo"]
+    rows = register.select(*[c for c in register.columns if c not in texts], texts_digest(texts).alias("_texts"))
+    grouped = repeated_rows(rows, "cueanexo").groupBy("cueanexo").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.struct(*[c for c in register.columns if c != "cueanexo"])).alias("distinct_rows"),
+        F.count_distinct(F.struct(*[c for c in rows.columns if c != "cueanexo"])).alias("distinct_rows"),
         F.max("fecha_actualizacion").alias("latest_update"),
     )
     return grouped.where(F.col("rows") > 1).select(

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
+from datetime import datetime
 from itertools import combinations
 from pathlib import Path
 
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from comarca.operators import dependencies
 from comarca.operators.dependencies import column_dependencies
 from comarca.operators.linkage import locality_code_suggestions
-from comarca.operators.quality import key_violations_of, repeated_rows
+from comarca.operators.quality import key_violations_of, register_duplicate_rows, repeated_rows
 from comarca.plans import quality
 
 
@@ -102,3 +104,25 @@ def test_only_repeated_keys_are_compared(spark):
     assert set(map(tuple, found)) == {("t", "1", 3, 2), ("t", None, 2, 1)}
     assert set(map(tuple, found)) == set(map(tuple, key_violations_of(table, "t", "key", ["value"]).collect()))
     assert repeated.where(F.col("key") == 2).count() == 0
+
+
+def test_registered_versions_are_told_apart_without_shuffling_their_texts(spark, capsys):
+    """Made-up rows: texts that are alike once joined, a NULL in another place, and a NULL beside an empty text."""
+    day, later = datetime(2024, 1, 1), datetime(2024, 1, 1, 0, 0, 0, 1)
+    rows = [(1, "ab", "c", day), (1, "a", "bc", day), (1, "a", "bc", day), (1, "a", "bc", later)]
+    rows += [(2, None, "a", day), (2, "a", None, day), (2, "", "a", day), (2, "-", "a", day), (2, None, "a", day)]
+    rows += [(3, "a", "1:b", None), (3, "a1:b", "", None), (None, None, None, None), (None, None, None, None), (4, "a", "b", day)]
+    register = spark.createDataFrame(rows, "cueanexo bigint, nombre string, mail string, fecha_actualizacion timestamp")
+    found = register_duplicate_rows(register)
+    assert set(map(tuple, found.collect())) == {
+        (1, 4, 3, 1, later), (2, 5, 4, 1, day), (3, 2, 2, 0, None), (None, 2, 1, 1, None)}
+
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as for a register too large to broadcast
+    try:
+        register_duplicate_rows(register).explain("formatted")
+    finally:
+        spark.conf.set(threshold, before)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not any("nombre" in columns or "mail" in columns for columns in shuffled)
